@@ -43,8 +43,20 @@ def micros_to_timestamp(us: Column | str) -> Column:
 
 
 def timestamp_to_micros(ts: Column | str) -> Column:
-    """TIMESTAMP_NTZ -> BIGINT epoch microseconds, reading the wall time as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(ts))
+    """TIMESTAMP_NTZ -> BIGINT epoch microseconds, reading the wall time as UTC.
+
+    Built from the calendar parts, which a zone-free timestamp has without any
+    session time zone, so daylight-saving gaps of the session zone cannot shift it.
+    """
+    ts = _col(ts)
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def micros_to_date(us: Column | str) -> Column:
