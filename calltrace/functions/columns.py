@@ -92,7 +92,7 @@ def is_start(event: Column | str) -> Column:
 def day_from_key(folder: Column | str) -> Column:
     """'yyyyMMdd' folder name -> DATE; NULL unless eight digits forming a real date."""
     folder = _col(folder)
-    return F.when(folder.rlike(r"^[0-9]{8}$"), F.try_to_date(folder, F.lit("yyyyMMdd")))
+    return F.when(folder.rlike(r"^[0-9]{8}$"), F.try_to_date(folder, "yyyyMMdd"))
 
 
 def day_key(day: Column | str) -> Column:
