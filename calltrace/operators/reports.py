@@ -330,7 +330,11 @@ def idle_gaps(calls: DataFrame, chunk_seconds: int = O.DEFAULT_CHUNK_SECONDS) ->
     rows = calls.distinct().withColumn("ts_us", C.timestamp_to_micros("start_time"))
     keys = ["vehicle_id", "function_name", "log_date"]
     with_next = _next_start(rows, keys, chunk_seconds)
-    gap = (C.micros_to_seconds(F.col("next_us") - F.col("ts_us")) - F.col(DUR)).cast(DUR_TYPE)
+    # Exact to the microsecond first, then one rounding to five decimals.
+    between = (F.col("next_us") - F.col("ts_us")).cast("decimal(20,0)") * F.lit(0.000001).cast(
+        "decimal(7,6)"
+    )
+    gap = (between - F.col(DUR)).cast(DUR_TYPE)
     return with_next.where(F.col("next_us").isNotNull()).select(
         *keys,
         "start_time",
