@@ -414,3 +414,48 @@ def reconcile_by_function(processed: DataFrame, table: DataFrame) -> DataFrame:
         "t_total",
         status.alias("status"),
     )
+
+
+CALL_KEY = ["vehicle_id", "function_name", "start_time", DUR]
+
+
+def reconcile_calls(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Per day, compare two sets of calls as multisets (NULL equal to NULL, repeats count).
+
+    Each side is first counted per distinct call, so the full join meets one
+    row per distinct call and day rather than every repeat.  Returns
+    ``export_rows`` (left), ``processed_rows`` (right), ``matched``,
+    ``only_export``, ``only_processed`` and ``in_sync`` per day.
+    """
+    keys = ["log_date", *CALL_KEY]
+    lc = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ln")).alias("l")
+    rc = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rn")).alias("r")
+    cond = None
+    for k in keys:
+        c = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+        cond = c if cond is None else cond & c
+    both = lc.join(rc, cond, "full")
+    ln = F.coalesce(F.col("_ln"), F.lit(0))
+    rn = F.coalesce(F.col("_rn"), F.lit(0))
+    per = both.select(
+        F.coalesce(F.col("l.log_date"), F.col("r.log_date")).alias("log_date"),
+        ln.alias("ln"),
+        rn.alias("rn"),
+        F.greatest(ln - rn, F.lit(0)).alias("only_l"),
+        F.greatest(rn - ln, F.lit(0)).alias("only_r"),
+    )
+    day = per.groupBy("log_date").agg(
+        F.sum("ln").cast("bigint").alias("export_rows"),
+        F.sum("rn").cast("bigint").alias("processed_rows"),
+        F.sum("only_l").cast("bigint").alias("only_export"),
+        F.sum("only_r").cast("bigint").alias("only_processed"),
+    )
+    return day.select(
+        "log_date",
+        "export_rows",
+        "processed_rows",
+        (F.col("export_rows") - F.col("only_export")).alias("matched"),
+        "only_export",
+        "only_processed",
+        ((F.col("only_export") == 0) & (F.col("only_processed") == 0)).alias("in_sync"),
+    )

@@ -116,3 +116,12 @@ def reconcile_by_function(spark: SparkSession, root: str) -> DataFrame:
         & (F.col("log_date") < F.lit("2024-04-01").cast("date"))
     )
     return reports.reconcile_by_function(processed(spark, root), march)
+
+
+def reconcile_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines of the delimited exports against the processed calls, per day."""
+    from calltrace.plans import tables
+
+    parsed = tables.parse_exports(read_table(spark, root, "call_exports"))
+    good = parsed.where(F.col("reject_reason").isNull())
+    return reports.reconcile_calls(good, processed(spark, root))

@@ -77,9 +77,11 @@ def sorted_layout(calls: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Range partitioning on (log_date, function_name, start_time) gives each
     file a narrow, disjoint slice of functions, so Parquet min/max statistics
-    let a scan for one function and time range skip the other files.
+    let a scan for one function and time range skip the other files.  Rows
+    without ``start_time`` (such as quarantined lines) sort by ``ts_us``.
     """
-    keys = ["log_date", "function_name", "start_time"]
+    time_col = "start_time" if "start_time" in calls.columns else "ts_us"
+    keys = ["log_date", "function_name", time_col]
     spread = calls.repartitionByRange(partitions, *keys) if partitions else calls.repartitionByRange(*keys)
     return spread.sortWithinPartitions(*keys)
 
@@ -108,13 +110,23 @@ def insert_days(
     if with_rows:
         with dynamic_overwrite(spark):
             sorted_layout(chosen.select(*cols)).write.insertInto(table, overwrite=True)
-    value_cols = ", ".join(f"`{c}`" for c in cols if c != "log_date")
     for day in days:
         if day not in with_rows:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (log_date = DATE'{day}') "
-                f"SELECT {value_cols} FROM {_quote(table)} WHERE false"
-            )
+            clear_day(spark, table, day)
+
+
+def clear_day(spark: SparkSession, table: str, day: str) -> None:
+    """Empty one day partition of a table with a static overwrite by no rows.
+
+    The empty row source is typed from the table's schema and never reads the
+    table itself, which Spark forbids while overwriting it.
+    """
+    fields = [f for f in spark.table(table).schema.fields if f.name != "log_date"]
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (log_date = DATE'{day}') "
+        f"SELECT {nulls} WHERE false"
+    )
 
 
 def replace_day(spark: SparkSession, table: str, rows: DataFrame, day: str) -> None:
@@ -154,6 +166,46 @@ def publish(spark: SparkSession, calls: DataFrame, root: str, days: Iterable[str
     insert_days(spark, name, calls, days, [d for d in present if d in set(days)])
 
 
+def compact(
+    spark: SparkSession, table: str, days: Iterable[str], rows_per_file: int = 5_000_000
+) -> None:
+    """Re-sort and merge the files of ``days`` in a day-partitioned table.
+
+    The chosen rows are first checkpointed to the shared checkpoint folder, so
+    the overwrite never reads the files it replaces.  Range partitioning into
+    ``rows / rows_per_file`` slices gives each day about ``rows_per_file`` rows
+    per file, sorted by function and start time.
+    """
+    days = sorted(set(days))
+    chosen = spark.table(table).where(F.col("log_date").isin([F.lit(d).cast("date") for d in days]))
+    frozen = chosen.checkpoint(eager=True)
+    present = [r[0].isoformat() for r in frozen.select("log_date").distinct().collect()]
+    slices = max(1, -(-frozen.count() // rows_per_file))
+    cols = _table_columns(spark, table)
+    laid = sorted_layout(frozen.select(*cols), slices)
+    with dynamic_overwrite(spark):
+        laid.write.insertInto(table, overwrite=True)
+    for day in days:
+        if day not in present:
+            clear_day(spark, table, day)
+
+
+def write_bucketed(calls: DataFrame, name: str, location: str, buckets: int) -> None:
+    """Save calls as a catalog table bucketed by function and sorted by function and start.
+
+    Every row of a function lands in one bucket, so a per-function aggregate
+    over the table reads each bucket in one task and needs no exchange.
+    """
+    (
+        calls.select(*CALL_COLUMNS)
+        .write.mode("overwrite")
+        .option("path", location)
+        .bucketBy(buckets, "function_name")
+        .sortBy("function_name", "start_time")
+        .saveAsTable(name)
+    )
+
+
 # --- delimited text ----------------------------------------------------------------
 
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
