@@ -15,7 +15,8 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # Raw times are plain decimal epoch seconds below 10^12: digits, optionally a
 # point and more digits.  Anything else (exponents, signs, NaN, text) is invalid.
 _PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of raw text: space, tab, LF, CR, form feed, vertical tab.
+_BLANKS = " \t\n\r\f\u000B"
 
 MAX_VEHICLE_CHARS = 30
 MAX_FUNCTION_CHARS = 40
@@ -32,11 +33,16 @@ def epoch_text_to_micros(text: Column | str) -> Column:
     half up (the decimal cast rounds half up).  Values of 10^12 seconds or more,
     such as epoch milliseconds, overflow DECIMAL(18,6) and become NULL.
     """
-    trimmed = F.regexp_replace(_col(text), _EDGE_SPACE, "")
+    trimmed = strip_blanks(text)
     as_decimal = trimmed.try_cast("decimal(18,6)")
     return F.when(trimmed.rlike(_PLAIN_DECIMAL), (as_decimal * F.lit(1_000_000)).cast("bigint"))
 
 
+def strip_blanks(text: Column | str) -> Column:
+    """Text without white space at either end (a plain trim, no regular expression)."""
+    return F.trim(_col(text), F.lit(_BLANKS))
+
+
 def micros_to_timestamp(us: Column | str) -> Column:
     """BIGINT epoch microseconds -> TIMESTAMP_NTZ, exact and independent of the session zone."""
     return F.timestamp_add("MICROSECOND", _col(us), F.expr(EPOCH_NTZ))
@@ -92,7 +98,11 @@ def is_start(event: Column | str) -> Column:
 def day_from_key(folder: Column | str) -> Column:
     """'yyyyMMdd' folder name -> DATE; NULL unless eight digits forming a real date."""
     folder = _col(folder)
-    return F.when(folder.rlike(r"^[0-9]{8}$"), F.try_to_date(folder, "yyyyMMdd"))
+    iso = F.concat(
+        F.substring(folder, 1, 4), F.lit("-"), F.substring(folder, 5, 2), F.lit("-"), F.substring(folder, 7, 2)
+    )
+    # A plain cast of 'yyyy-MM-dd' is much cheaper per row than a pattern-based parse.
+    return F.when(folder.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
 
 
 def day_key(day: Column | str) -> Column:

@@ -24,7 +24,6 @@ NULL_CHUNK = -(2**62)
 
 CHUNK = "_chunk"
 GROUP = "_grp"
-IS_ROW = "_is_row"
 
 
 def chunk_of(ts_us: Column | str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
@@ -85,11 +84,16 @@ def carry_rows(
     return per_chunk.select(*cols)
 
 
-def union_with_carry(df: DataFrame, carry: DataFrame) -> DataFrame:
-    """Rows plus carry rows, told apart by ``_is_row`` (0 for a carry row)."""
-    rows = df.withColumn(IS_ROW, F.lit(1))
-    marks = carry.withColumn(IS_ROW, F.lit(0))
-    return rows.unionByName(marks, allowMissingColumns=True)
+def spread(
+    df: DataFrame, keys: Sequence[str], chunk_seconds: int = DEFAULT_CHUNK_SECONDS, ts_col: str = "ts_us"
+) -> DataFrame:
+    """Rows with ``_chunk`` and ``_grp``, the (keys, chunk) struct the work is spread by.
+
+    The rows are shuffled once, by ``_grp``, for the window inside each chunk.
+    The carry rows come from an aggregate that combines map-side first, so its
+    shuffle holds one row per chunk and task, not the rows themselves.
+    """
+    return with_group(df.withColumn(CHUNK, chunk_of(ts_col, chunk_seconds)), keys)
 
 
 def running_total(
@@ -105,18 +109,19 @@ def running_total(
 
     Equal to ``sum(value) OVER (PARTITION BY keys ORDER BY order ROWS BETWEEN
     UNBOUNDED PRECEDING AND CURRENT ROW)`` whenever ``order`` starts with
-    ``ts_col``, but a hot group is spread over its time chunks.
+    ``ts_col``, but a hot group is spread over its time chunks: each chunk
+    sums its own rows and adds the total of the chunks before it.
     """
-    staged = with_group(df.withColumn(CHUNK, chunk_of(ts_col, chunk_seconds)), keys)
-    carry = carry_rows(staged, keys, totals={value: value})
-    both = union_with_carry(staged, carry)
+    staged = spread(df.drop(GROUP, CHUNK), keys, chunk_seconds, ts_col)
+    carry = carry_rows(staged, keys, totals={"_before": value})
+    joined = staged.join(carry, on=GROUP, how="left")
     w = (
         Window.partitionBy(GROUP)
-        .orderBy(F.col(IS_ROW), *order)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = both.withColumn(out, F.sum(F.col(value).cast("bigint")).over(w))
-    return summed.where(F.col(IS_ROW) == 1).drop(IS_ROW)
+    inside = F.sum(F.col(value).cast("bigint")).over(w)
+    return joined.withColumn(out, F.col("_before") + inside).drop("_before")
 
 
 def neighbour_values(
@@ -131,24 +136,27 @@ def neighbour_values(
 ) -> DataFrame:
     """Add ``lag`` / ``lead`` of ``value`` within the group, in ``order``.
 
-    The chunk's carry row sits before its rows holding the previous chunk's last
-    value, or after them holding the next chunk's first value, so a plain
-    ``lag``/``lead`` inside the chunk also reaches across chunk borders.  The
+    Inside a chunk a plain ``lag``/``lead`` answers; the first row of a chunk
+    takes the last value of the nearest earlier chunk, and the last row the
+    first value of the nearest later chunk, from the chunk's carry row.  The
     result keeps ``_grp`` and ``_chunk`` for callers that continue per chunk.
     """
-    staged = with_group(df.withColumn(CHUNK, chunk_of(ts_col, chunk_seconds)), keys)
+    staged = spread(df.drop(GROUP, CHUNK), keys, chunk_seconds, ts_col)
     order_cols = [F.col(c) for c in order]
-    result = staged
+    last_of = {"_carry_prev": (value, list(order))} if prev_out else None
+    first_of = {"_carry_next": (value, list(order))} if next_out else None
+    carry = carry_rows(staged, keys, last_of=last_of, first_of=first_of)
+    joined = staged.join(carry, on=GROUP, how="left")
+    w = Window.partitionBy(GROUP).orderBy(*order_cols)
+    result = joined
     if prev_out:
-        carry = carry_rows(staged, keys, last_of={value: (value, list(order))})
-        both = union_with_carry(staged, carry)
-        w = Window.partitionBy(GROUP).orderBy(F.col(IS_ROW), *order_cols)
-        result = both.withColumn(prev_out, F.lag(value).over(w)).where(F.col(IS_ROW) == 1)
-        result = result.drop(IS_ROW)
+        first_in_chunk = F.lag(F.lit(1)).over(w).isNull()
+        result = result.withColumn(
+            prev_out, F.when(first_in_chunk, F.col("_carry_prev")).otherwise(F.lag(value).over(w))
+        )
     if next_out:
-        carry = carry_rows(result if prev_out else staged, keys, first_of={value: (value, list(order))})
-        both = union_with_carry(result, carry)
-        w = Window.partitionBy(GROUP).orderBy(F.col(IS_ROW).desc(), *order_cols)
-        both = both.withColumn(next_out, F.lead(value).over(w))
-        result = both.where(F.col(IS_ROW) == 1).drop(IS_ROW)
-    return result
+        last_in_chunk = F.lead(F.lit(1)).over(w).isNull()
+        result = result.withColumn(
+            next_out, F.when(last_in_chunk, F.col("_carry_next")).otherwise(F.lead(value).over(w))
+        )
+    return result.drop("_carry_prev", "_carry_next")
