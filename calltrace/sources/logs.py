@@ -156,7 +156,7 @@ def split_log_files(files: DataFrame) -> DataFrame:
 
 def _field(fields: Column, header: Column, name: str) -> Column:
     idx = F.array_position(header, name)
-    value = F.when(idx > 0, F.element_at(fields, idx.cast("int")))
+    value = F.when(idx > 0, F.try_element_at(fields, idx.cast("int")))
     return F.when(value != "", value)
 
 
