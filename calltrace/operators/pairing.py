@@ -12,8 +12,8 @@ Everything is a window or an aggregate, so Catalyst plans it and no group's
 events are ever collected.  Groups are cut into time chunks
 (:mod:`calltrace.operators.ordered`): the running balance is carried across
 chunks by small carry rows, and a start whose partner lies in a later chunk is
-resolved through a per-chunk table of "first row at each level", joined on
-the same key the rows are already partitioned by.
+resolved through a table of the first row at each (chunk, level), joined on
+a key the rows are already partitioned by.
 """
 
 from __future__ import annotations
@@ -85,24 +85,20 @@ def with_next_time(
     fix = firsts.select(
         O.GROUP,
         "level",
-        F.lead(F.struct("ts_us")).over(across).alias("next_first"),
-        F.lag(F.lit(True)).over(across).isNotNull().alias("earlier"),
+        F.lead(F.struct("ts_us")).over(across).alias("_next_first"),
+        F.lag(F.lit(True)).over(across).isNotNull().alias("_earlier"),
     )
-    per_chunk = fix.groupBy(O.GROUP).agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("level", F.struct("next_first", "earlier")))
-        ).alias("_fix")
-    )
-    joined = local.join(per_chunk, on=O.GROUP, how="left")
-    entry = F.try_element_at(F.col("_fix"), F.col("level"))
+    # One fix row per (chunk, level); the rows are already partitioned by the
+    # chunk, so only the fix rows move for this join.
+    joined = local.join(fix, on=[O.GROUP, "level"], how="left")
     next_ts = F.when(F.col("_next").isNotNull(), F.col("_next.ts_us")).otherwise(
-        entry["next_first"]["ts_us"]
+        F.col("_next_first.ts_us")
     )
-    has_prev = F.col("_has_prev") | F.coalesce(entry["earlier"], F.lit(False))
+    has_prev = F.col("_has_prev") | F.coalesce(F.col("_earlier"), F.lit(False))
     return (
         joined.withColumn("next_ts_us", next_ts)
         .withColumn("has_prev", has_prev)
-        .drop("_next", "_has_prev", "_fix")
+        .drop("_next", "_has_prev", "_next_first", "_earlier")
     )
 
 

@@ -164,3 +164,18 @@ def test_hot_group_spread_over_chunks(spark):
     a = sorted(map(tuple, pairing.pair_calls(df, chunk_seconds=600).collect()), key=repr)
     b = sorted(map(tuple, pairing.pair_calls(df, chunk_seconds=10**7).collect()), key=repr)
     assert a == b and len(a) == sum(1 for r in rows if r[5] == "start")
+
+
+@pytest.mark.parametrize("chunk", [3600, 1])
+def test_null_keys_form_their_own_group(spark, chunk):
+    """Unfiltered pairing: NULL vehicle and function are a group like any other."""
+    rows = [
+        ("f.csv", 1, DAY, None, None, "start", (BASE + 1) * 1_000_000),
+        ("f.csv", 2, DAY, None, None, "start", (BASE + 2) * 1_000_000),
+        ("f.csv", 3, DAY, None, None, "end", (BASE + 4) * 1_000_000),
+        ("f.csv", 4, DAY, None, None, "end", (BASE + 9) * 1_000_000),
+        ("f.csv", 5, DAY, "V1", None, "end", (BASE + 10) * 1_000_000),
+    ]
+    df = spark.createDataFrame(rows, EVENTS_DDL)
+    got = sorted(int(r.function_duration) for r in pairing.pair_calls(df, chunk_seconds=chunk).collect())
+    assert got == [2, 8]
