@@ -28,9 +28,33 @@ def _mean(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast("double"), count.cast("double"))
 
 
-def percentile_exact(col: str, q: float) -> Column:
-    """Discrete percentile: the smallest value with at least ``q`` of the values at or below it."""
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {col})").cast(DUR_TYPE)
+def percentile_table(
+    calls: DataFrame, keys: list[str], qs: dict[str, float], col: str = DUR, chunk_seconds: int = 1
+) -> DataFrame:
+    """Exact discrete percentiles of ``col`` per group, one column per entry of ``qs``.
+
+    The result for ``q`` is the smallest value whose cumulative share of the
+    group's non-NULL values reaches ``q``, as ``percentile_disc`` defines it.
+    Instead of one in-memory map of every distinct value per group, values are
+    first counted per (group, value) with map-side combining, then a running
+    count over the values in order -- spread over one-second chunks of the
+    value, at most 100,000 distinct five-decimal values each -- finds the
+    positions.  Every step sorts or aggregates with spilling, so a hot group
+    only costs time, never memory.
+    """
+    done = calls.where(F.col(col).isNotNull())
+    counts = done.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_us", (F.col(col) * F.lit(1_000_000)).cast("bigint"))
+    cum = O.running_total(
+        counts, keys, [F.col("_us")], "_n", "_cum", chunk_seconds=chunk_seconds, ts_col="_us"
+    )
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    joined = cum.join(totals, on=keys, how="inner")
+    aggs = []
+    for name, q in qs.items():
+        share = F.col("_cum").cast("double") / F.col("_total").cast("double")
+        aggs.append(F.min(F.when(share >= F.lit(float(q)), F.col(col))).cast(DUR_TYPE).alias(name))
+    return joined.groupBy(*keys).agg(*aggs)
 
 
 def calls_between(calls: DataFrame, function: str, start: str, end: str) -> DataFrame:
@@ -52,16 +76,16 @@ def duration_stats(calls: DataFrame) -> DataFrame:
     """Per function: calls, completed, total, mean, min, max, p50 and p95."""
     completed = F.count(DUR)
     total = _total()
-    return calls.groupBy("function_name").agg(
+    figures = calls.groupBy("function_name").agg(
         F.count(F.lit(1)).alias("calls"),
         completed.alias("completed"),
         total.alias("total_duration"),
         _mean(total, completed).alias("mean_duration"),
         F.min(DUR).alias("min_duration"),
         F.max(DUR).alias("max_duration"),
-        percentile_exact(DUR, 0.5).alias("p50"),
-        percentile_exact(DUR, 0.95).alias("p95"),
     )
+    pct = percentile_table(calls, ["function_name"], {"p50": 0.5, "p95": 0.95})
+    return figures.join(pct, on="function_name", how="left")
 
 
 def duration_histogram(calls: DataFrame, width: str = "0.5") -> DataFrame:
@@ -166,8 +190,9 @@ def daily_duration_trend(calls: DataFrame) -> DataFrame:
     daily = done.groupBy("function_name", "log_date").agg(
         completed.alias("completed"),
         _mean(F.sum(DUR), completed).alias("mean_duration"),
-        percentile_exact(DUR, 0.95).alias("p95"),
     )
+    pct = percentile_table(done, ["function_name", "log_date"], {"p95": 0.95})
+    daily = daily.join(pct, on=["function_name", "log_date"], how="left")
     w = Window.partitionBy("function_name").orderBy("log_date")
     prev = F.lag("mean_duration").over(w)
     return daily.withColumn("prev_mean", prev).withColumn(
@@ -265,10 +290,10 @@ def duration_outliers(calls: DataFrame, q: float = 0.99, min_calls: int = 100) -
     back to the calls is planned by Spark (broadcast when AQE measures it small).
     """
     done = calls.where(F.col(DUR).isNotNull())
+    sizes = done.groupBy("function_name").agg(F.count(F.lit(1)).alias("_n"))
     limits = (
-        done.groupBy("function_name")
-        .agg(F.count(F.lit(1)).alias("_n"), percentile_exact(DUR, q).alias("p99"))
-        .where(F.col("_n") >= min_calls)
+        percentile_table(done, ["function_name"], {"p99": q})
+        .join(sizes.where(F.col("_n") >= min_calls), on="function_name", how="inner")
         .drop("_n")
     )
     joined = done.join(limits, on="function_name", how="inner")
