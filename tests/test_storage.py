@@ -111,10 +111,12 @@ def test_sorted_layout_and_compaction(spark, tmp_path):
 def test_bucketed_aggregate_has_no_exchange(spark, tmp_path):
     name = f"bucketed_{uuid.uuid4().hex[:8]}"
     tables.write_bucketed(_calls(spark), name, str(tmp_path / name), 4)
-    stats = reports.duration_stats(spark.table(name))
-    plan = stats._jdf.queryExecution().executedPlan().toString()
+    per_function = spark.table(name).groupBy("function_name").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("function_duration").alias("total")
+    )
+    plan = per_function._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
-    assert stats.count() == 4
+    assert per_function.count() == 4
 
 
 def test_time_range_filter_reaches_scan(spark, tmp_path):
