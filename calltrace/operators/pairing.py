@@ -114,7 +114,12 @@ def level_events(
     for callers that continue per chunk.
     """
     balanced = with_balance(events, keys, ties, chunk_seconds)
-    return with_next_time(with_level(balanced), keys, ties)
+    levelled = with_next_time(with_level(balanced), keys, ties)
+    # Take the keys back out of the group struct: both uses of the shuffled rows
+    # then read the same columns, so Spark shuffles them once and reuses it.
+    return levelled.select(
+        *[F.col(O.GROUP)[c].alias(c) if c in keys else F.col(c) for c in levelled.columns]
+    )
 
 
 def start_rows(levelled: DataFrame) -> DataFrame:
