@@ -275,6 +275,119 @@ SELECT vehicle_id, function_name, log_date, start_time, next_start,
             - function_duration AS DECIMAL(18,5)) AS gap_seconds
 FROM n WHERE next_start IS NOT NULL"""
 
+def _levelled(source: str, group: str, order: str) -> str:
+    """Balance, level and next same-level time over the CTE ``source``."""
+    return rf""", balanced AS (
+  SELECT *, sum(CASE WHEN event = 'start' THEN 1 ELSE -1 END) OVER (
+           PARTITION BY {group} ORDER BY {order}
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+  FROM {source}
+), levelled AS (
+  SELECT *, balance + CASE WHEN event = 'end' THEN 1 ELSE 0 END AS level FROM balanced
+), paired AS (
+  SELECT *,
+         lead(ts_us) OVER (PARTITION BY {group}, level ORDER BY {order}) AS next_ts_us,
+         row_number() OVER (PARTITION BY {group}, level ORDER BY {order}) AS _pos
+  FROM levelled
+)"""
+
+
+_DAY_GROUP = "log_date, vehicle_id, function_name"
+_DAY_ORDER = "ts_us NULLS FIRST, file_name, line_no"
+_DURATION = "CAST(CAST(next_ts_us - ts_us AS DECIMAL(19,0)) * 0.000001 AS DECIMAL(18,5))"
+
+# Pairing over every line, rejects included, by the same level rule.
+FUNCTION_CALLS_UNFILTERED = (
+    "WITH "
+    + EVENTS_CTE
+    + _levelled("checked", _DAY_GROUP, _DAY_ORDER)
+    + f"""
+SELECT vehicle_id, function_name, make_timestamp(ts_us) AS start_time,
+       {_DURATION} AS function_duration, log_date
+FROM paired WHERE event = 'start'"""
+)
+
+# Pairing per vehicle and function over all days; pairs over a day long are no call.
+FUNCTION_CALLS_ACROSS_DAYS = (
+    "WITH "
+    + EVENTS_CTE
+    + _levelled("valid", "vehicle_id, function_name", "ts_us NULLS FIRST, log_date, file_name, line_no")
+    + f"""
+SELECT vehicle_id, function_name, make_timestamp(ts_us) AS start_time,
+       CASE WHEN next_ts_us - ts_us <= 86400000000 THEN {_DURATION} END AS function_duration,
+       log_date
+FROM paired WHERE event = 'start'"""
+)
+
+# Stack depth after each start: the balance plus the ends dropped so far.
+NESTING_DEPTH = (
+    "WITH "
+    + EVENTS_CTE
+    + _levelled("valid", _DAY_GROUP, _DAY_ORDER)
+    + f""", deep AS (
+  SELECT *, balance + sum(CASE WHEN event = 'end' AND _pos = 1 THEN 1 ELSE 0 END) OVER (
+           PARTITION BY {_DAY_GROUP} ORDER BY {_DAY_ORDER}
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS depth
+  FROM paired
+)
+SELECT log_date, function_name, count(*) AS calls, count(*) FILTER (WHERE depth > 1) AS nested_calls,
+       CAST(max(depth) AS INTEGER) AS max_depth
+FROM deep WHERE event = 'start' GROUP BY ALL"""
+)
+
+FUNCTION_NAME_VARIANTS = r"""
+WITH n AS (
+  SELECT "function" AS function_name, count(*) AS lines,
+         lower(regexp_replace("function", '^\s+|\s+$', '', 'g')) AS normal_name
+  FROM log_events WHERE "function" IS NOT NULL GROUP BY 1
+)
+SELECT normal_name, function_name, lines FROM n
+WHERE normal_name IN (SELECT normal_name FROM n GROUP BY 1 HAVING count(*) > 1)"""
+
+VEHICLE_ID_COLLISIONS = r"""
+WITH ids AS (
+  SELECT DISTINCT vehicle_id, regexp_replace(lower(vehicle_id), '^0+([0-9])', '\1') AS norm
+  FROM log_events WHERE vehicle_id IS NOT NULL
+)
+SELECT vehicle_id, norm, count(*) OVER (PARTITION BY norm) AS variants FROM ids
+QUALIFY count(*) OVER (PARTITION BY norm) > 1"""
+
+RECONCILE_BY_FUNCTION = """
+WITH p AS (SELECT log_date, function_name, count(*) AS n,
+                  CAST(sum(function_duration) AS DECIMAL(28,5)) AS s
+           FROM processed_calls GROUP BY ALL),
+     t AS (SELECT log_date, function_name, count(*) AS n,
+                  CAST(sum(function_duration) AS DECIMAL(28,5)) AS s
+           FROM call_table WHERE log_date >= DATE '2024-03-01' AND log_date < DATE '2024-04-01'
+           GROUP BY ALL)
+SELECT coalesce(p.log_date, t.log_date) AS log_date,
+       coalesce(p.function_name, t.function_name) AS function_name,
+       coalesce(p.n, 0) AS p_calls, coalesce(t.n, 0) AS t_calls, p.s AS p_total, t.s AS t_total,
+       CASE WHEN coalesce(p.n, 0) = coalesce(t.n, 0) AND p.s IS NOT DISTINCT FROM t.s THEN 'match'
+            WHEN coalesce(t.n, 0) = 0 THEN 'missing'
+            WHEN coalesce(p.n, 0) = 0 THEN 'extra'
+            ELSE 'differs' END AS status
+FROM p FULL JOIN t ON p.log_date = t.log_date AND p.function_name = t.function_name"""
+
+PEAK_CONCURRENCY = """
+WITH d AS (SELECT DISTINCT * FROM call_table WHERE function_duration IS NOT NULL),
+e AS (
+  SELECT vehicle_id, log_date, epoch_us(start_time) AS t, 1 AS step FROM d
+  UNION ALL
+  SELECT vehicle_id, log_date,
+         epoch_us(start_time) + CAST(function_duration * 1000000 AS BIGINT), -1 FROM d
+), r AS (
+  SELECT *, sum(step) OVER (PARTITION BY vehicle_id, log_date ORDER BY t, step
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open_now
+  FROM e
+), m AS (
+  SELECT *, max(open_now) OVER (PARTITION BY vehicle_id, log_date) AS top FROM r
+)
+SELECT vehicle_id, log_date, CAST(greatest(max(top), 0) AS BIGINT) AS peak,
+       CASE WHEN max(top) > 0 THEN make_timestamp(min(t) FILTER (WHERE open_now = top)) END AS at_time
+FROM m GROUP BY ALL"""
+
+
 ORACLES = {
     "read_log_events": READ_LOG_EVENTS,
     "function_calls": FUNCTION_CALLS,
@@ -302,4 +415,12 @@ ORACLES = {
     "duplicate_table_rows": DUPLICATE_TABLE_ROWS,
     "load_quality_check": LOAD_QUALITY_CHECK,
     "idle_gaps": IDLE_GAPS,
+    "slowest_calls": SLOWEST_CALLS,
+    "function_calls_unfiltered": FUNCTION_CALLS_UNFILTERED,
+    "function_calls_across_days": FUNCTION_CALLS_ACROSS_DAYS,
+    "nesting_depth": NESTING_DEPTH,
+    "function_name_variants": FUNCTION_NAME_VARIANTS,
+    "vehicle_id_collisions": VEHICLE_ID_COLLISIONS,
+    "reconcile_by_function": RECONCILE_BY_FUNCTION,
+    "peak_concurrency": PEAK_CONCURRENCY,
 }
