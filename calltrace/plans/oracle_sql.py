@@ -388,6 +388,233 @@ SELECT vehicle_id, log_date, CAST(greatest(max(top), 0) AS BIGINT) AS peak,
 FROM m GROUP BY ALL"""
 
 
+_UNFILTERED = ", unfiltered AS (SELECT * FROM checked WHERE log_date IS NOT NULL)"
+_EVENT_COLS = "file_name, line_no, log_date, vehicle_id, function_name, event, ts_us"
+
+EPOCH_TO_TIMESTAMP = r"""
+WITH t AS (SELECT file_name, line_no, "timestamp" AS raw,
+                  regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS _t FROM log_events),
+u AS (SELECT *, CASE WHEN regexp_full_match(_t, '[0-9]+(\.[0-9]+)?')
+                     THEN CAST(CAST(TRY_CAST(_t AS DECIMAL(18,6)) AS DECIMAL(38,6)) * 1000000 AS BIGINT)
+                END AS ts_us FROM t)
+SELECT file_name, line_no, raw, ts_us, make_timestamp(ts_us) AS start_time FROM u"""
+
+DAY_KEY = """
+WITH d AS (
+  SELECT DISTINCT log_day AS folder,
+         CASE WHEN regexp_full_match(log_day, '[0-9]{8}')
+              THEN CAST(try_strptime(log_day, '%Y%m%d') AS DATE) END AS log_date
+  FROM log_events
+)
+SELECT folder, log_date, strftime(log_date, '%Y%m%d') AS back FROM d"""
+
+EVENT_DELTA = (
+    "WITH "
+    + EVENTS_CTE
+    + f"""
+SELECT {_EVENT_COLS}, CAST(CASE WHEN event = 'start' THEN 1 ELSE -1 END AS INTEGER) AS delta
+FROM checked"""
+)
+
+RUNNING_BALANCE = (
+    "WITH "
+    + EVENTS_CTE
+    + _UNFILTERED
+    + _levelled("unfiltered", _DAY_GROUP, _DAY_ORDER)
+    + f"""
+SELECT {_EVENT_COLS}, CAST(CASE WHEN event = 'start' THEN 1 ELSE -1 END AS INTEGER) AS delta, balance
+FROM paired"""
+)
+
+NESTING_LEVEL = (
+    "WITH "
+    + EVENTS_CTE
+    + _UNFILTERED
+    + _levelled("unfiltered", _DAY_GROUP, _DAY_ORDER)
+    + f"""
+SELECT {_EVENT_COLS}, balance, level FROM paired"""
+)
+
+NEXT_EVENT_TIME = (
+    "WITH "
+    + EVENTS_CTE
+    + _UNFILTERED
+    + _levelled("unfiltered", _DAY_GROUP, _DAY_ORDER)
+    + f"""
+SELECT {_EVENT_COLS}, level, next_ts_us FROM paired"""
+)
+
+FILTER_START_EVENTS = (
+    "WITH "
+    + LEVELLED_CTE
+    + f"""
+SELECT {_EVENT_COLS}, balance, level, next_ts_us FROM paired WHERE event = 'start'"""
+)
+
+CALL_DURATION = (
+    "WITH "
+    + LEVELLED_CTE
+    + f"""
+SELECT file_name, line_no, ts_us, next_ts_us, {_DURATION} AS function_duration
+FROM paired WHERE event = 'start'"""
+)
+
+CONFORM_TO_TABLE = (
+    "WITH "
+    + EVENTS_CTE
+    + _levelled("checked", _DAY_GROUP, _DAY_ORDER)
+    + f"""
+SELECT vehicle_id, function_name, make_timestamp(ts_us) AS start_time,
+       {_DURATION} AS function_duration, log_date,
+       coalesce(length(vehicle_id), 0) <= 30 AND coalesce(length(function_name), 0) <= 40 AS fits
+FROM paired WHERE event = 'start'"""
+)
+
+QUARANTINE_REJECTS = (
+    "WITH "
+    + EVENTS_CTE
+    + f"""
+SELECT {_EVENT_COLS}, reject_reason FROM checked WHERE reject_reason IS NOT NULL"""
+)
+
+# Rows of one instant share their previous time, so ties cannot split a session.
+VEHICLE_SESSIONS = (
+    "WITH "
+    + EVENTS_CTE
+    + """, g AS (
+  SELECT *, max(ts_us) OVER (PARTITION BY vehicle_id ORDER BY ts_us
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM valid
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts_us - prev > 1800000000 THEN 1 ELSE 0 END) OVER (
+           PARTITION BY vehicle_id ORDER BY ts_us
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM g
+)
+SELECT vehicle_id, make_timestamp(min(ts_us)) AS session_start, make_timestamp(max(ts_us)) AS session_end,
+       count(*) AS lines, count(DISTINCT function_name) AS functions,
+       count(*) FILTER (WHERE event = 'start') AS starts
+FROM s GROUP BY vehicle_id, sid"""
+)
+
+INCREMENTAL_DURATION_STATS = """
+SELECT function_name, count(*) AS calls, count(function_duration) AS completed,
+       CAST(sum(function_duration) AS DECIMAL(28,5)) AS total_duration,
+       min(function_duration) AS min_duration, max(function_duration) AS max_duration,
+       min(log_date) AS first_day, max(log_date) AS last_day, count(DISTINCT log_date) AS days
+FROM call_table GROUP BY function_name"""
+
+# Copies of one (file_name, line_no) are identical rows, so grouping by every column counts them.
+DROP_REDELIVERED_ROWS = """
+SELECT log_day, file_name, line_no, vehicle_id, "function", event, "timestamp", count(*) AS copies
+FROM log_events GROUP BY ALL"""
+
+EXPORT_CALLS_DELIMITED = r"""
+SELECT vehicle_id, function_name, start_time, function_duration, log_date FROM processed_calls
+WHERE contains(coalesce(vehicle_id, ''), '|') OR contains(coalesce(function_name, ''), '|')
+   OR regexp_matches(coalesce(vehicle_id, '') || coalesce(function_name, ''), '[\r\n]')"""
+
+_CALLS = "vehicle_id, function_name, start_time, function_duration, log_date"
+
+WHOLE_CALL_TABLE = f"SELECT {_CALLS} FROM call_table"
+WHOLE_PROCESSED_CALLS = f"SELECT {_CALLS} FROM processed_calls"
+
+LOAD_DAY_APPEND = f"""
+SELECT {_CALLS} FROM call_table
+UNION ALL
+SELECT {_CALLS} FROM processed_calls WHERE log_date = DATE '2024-03-15'"""
+
+PUBLISH_DAY = (
+    "WITH "
+    + LEVELLED_CTE
+    + f""", fc AS (
+  SELECT vehicle_id, function_name, make_timestamp(ts_us) AS start_time,
+         {_DURATION} AS function_duration, log_date
+  FROM paired WHERE event = 'start'
+)
+SELECT {_CALLS} FROM processed_calls WHERE log_date <> DATE '2024-03-15'
+UNION ALL
+SELECT {_CALLS} FROM fc WHERE log_date = DATE '2024-03-15'"""
+)
+
+# Delimited exports split into lines on LF and fields on the file's own delimiter.
+_PARSED_EXPORTS = r"""f AS (
+  SELECT path, delimiter, string_split(content, chr(10)) AS parts FROM call_exports
+), l AS (
+  SELECT path, delimiter, parts, unnest(range(1, len(parts) + 1)) AS line_no FROM f
+), x AS (
+  SELECT path, CAST(line_no AS INTEGER) AS line_no, string_split(parts[line_no], delimiter) AS fl
+  FROM l WHERE regexp_matches(parts[line_no], '\S')
+), y AS (
+  SELECT *, fl[3] AS tt, fl[4] AS dt,
+         CASE WHEN regexp_full_match(fl[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+              THEN TRY_CAST(fl[3] AS TIMESTAMP) END AS st,
+         CASE WHEN fl[4] <> '' THEN TRY_CAST(fl[4] AS DECIMAL(18,5)) END AS du
+  FROM x
+), parsed AS (
+  SELECT path, line_no, fl, st, du,
+         CASE WHEN len(fl) <> 4 THEN 'field_count'
+              WHEN st IS NULL THEN 'bad_time'
+              WHEN NOT (dt = '' OR regexp_full_match(dt, '-?[0-9]+(\.[0-9]{1,5})?'))
+                   OR (dt <> '' AND du IS NULL) THEN 'bad_duration'
+         END AS reject_reason,
+         CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{8})/', 2), '%Y%m%d') AS DATE) AS log_date
+  FROM y
+)"""
+
+LOAD_DELIMITED = (
+    "WITH "
+    + _PARSED_EXPORTS
+    + """
+SELECT path, line_no,
+       CASE WHEN reject_reason IS NULL THEN fl[1] END AS vehicle_id,
+       CASE WHEN reject_reason IS NULL THEN fl[2] END AS function_name,
+       CASE WHEN reject_reason IS NULL THEN st END AS start_time,
+       CASE WHEN reject_reason IS NULL THEN du END AS function_duration,
+       log_date, reject_reason
+FROM parsed"""
+)
+
+RECONCILE_EXPORTS = (
+    "WITH "
+    + _PARSED_EXPORTS
+    + f""", e AS (
+  SELECT log_date, fl[1] AS vehicle_id, fl[2] AS function_name, st AS start_time,
+         du AS function_duration, count(*) AS n
+  FROM parsed WHERE reject_reason IS NULL GROUP BY ALL
+), p AS (
+  SELECT {_CALLS}, count(*) AS n FROM processed_calls GROUP BY ALL
+), j AS (
+  SELECT coalesce(e.log_date, p.log_date) AS log_date, coalesce(e.n, 0) AS en, coalesce(p.n, 0) AS pn
+  FROM e FULL JOIN p
+    ON e.log_date IS NOT DISTINCT FROM p.log_date AND e.vehicle_id IS NOT DISTINCT FROM p.vehicle_id
+   AND e.function_name IS NOT DISTINCT FROM p.function_name
+   AND e.start_time IS NOT DISTINCT FROM p.start_time
+   AND e.function_duration IS NOT DISTINCT FROM p.function_duration
+)
+SELECT log_date, CAST(sum(en) AS BIGINT) AS export_rows, CAST(sum(pn) AS BIGINT) AS processed_rows,
+       CAST(sum(en) - sum(greatest(en - pn, 0)) AS BIGINT) AS matched,
+       CAST(sum(greatest(en - pn, 0)) AS BIGINT) AS only_export,
+       CAST(sum(greatest(pn - en, 0)) AS BIGINT) AS only_processed,
+       sum(greatest(en - pn, 0)) = 0 AND sum(greatest(pn - en, 0)) = 0 AS in_sync
+FROM j GROUP BY log_date"""
+)
+
+STREAMING_DURATION_OVER_TIME = (
+    "WITH "
+    + LEVELLED_CTE
+    + f""", fc AS (
+  SELECT function_name, make_timestamp(ts_us) AS start_time, {_DURATION} AS function_duration
+  FROM paired WHERE event = 'start'
+)
+SELECT function_name, date_trunc('hour', start_time) AS period_start,
+       count(*) AS calls, count(function_duration) AS completed,
+       CAST(sum(function_duration) AS DOUBLE) / nullif(count(function_duration), 0) AS mean_duration,
+       max(function_duration) AS max_duration
+FROM fc WHERE start_time IS NOT NULL GROUP BY ALL"""
+)
+
+
 ORACLES = {
     "read_log_events": READ_LOG_EVENTS,
     "function_calls": FUNCTION_CALLS,
@@ -423,4 +650,35 @@ ORACLES = {
     "vehicle_id_collisions": VEHICLE_ID_COLLISIONS,
     "reconcile_by_function": RECONCILE_BY_FUNCTION,
     "peak_concurrency": PEAK_CONCURRENCY,
+    "epoch_to_timestamp": EPOCH_TO_TIMESTAMP,
+    "day_key": DAY_KEY,
+    "event_delta": EVENT_DELTA,
+    "running_balance": RUNNING_BALANCE,
+    "nesting_level": NESTING_LEVEL,
+    "next_event_time": NEXT_EVENT_TIME,
+    "filter_start_events": FILTER_START_EVENTS,
+    "call_duration": CALL_DURATION,
+    "project_calls": FUNCTION_CALLS,
+    "conform_to_table": CONFORM_TO_TABLE,
+    "vehicle_sessions": VEHICLE_SESSIONS,
+}
+
+# Results of jobs that write, stated by what they must read back.
+JOB_ORACLES = {
+    "quarantine_rejects": QUARANTINE_REJECTS,
+    "sink_parquet_overwrite": FUNCTION_CALLS,
+    "incremental_duration_stats": INCREMENTAL_DURATION_STATS,
+    "drop_redelivered_rows": DROP_REDELIVERED_ROWS,
+    "export_calls_delimited": EXPORT_CALLS_DELIMITED,
+    "load_delimited": LOAD_DELIMITED,
+    "reconcile_exports": RECONCILE_EXPORTS,
+    "load_jdbc": WHOLE_PROCESSED_CALLS,
+    "sorted_layout": WHOLE_CALL_TABLE,
+    "bucket_by_function": WHOLE_CALL_TABLE,
+    "compact_resort": WHOLE_CALL_TABLE,
+    "load_day_append": LOAD_DAY_APPEND,
+    "publish_day": PUBLISH_DAY,
+    "streaming_function_calls": FUNCTION_CALLS,
+    "streaming_reject_counts": REJECT_SUMMARY,
+    "streaming_duration_over_time": STREAMING_DURATION_OVER_TIME,
 }
