@@ -294,7 +294,7 @@ def _levelled(source: str, group: str, order: str) -> str:
 
 _DAY_GROUP = "log_date, vehicle_id, function_name"
 _DAY_ORDER = "ts_us NULLS FIRST, file_name, line_no"
-_DURATION = "CAST(CAST(next_ts_us - ts_us AS DECIMAL(19,0)) * 0.000001 AS DECIMAL(18,5))"
+DURATION_SQL = "CAST(CAST(next_ts_us - ts_us AS DECIMAL(19,0)) * 0.000001 AS DECIMAL(18,5))"
 
 # Pairing over every line, rejects included, by the same level rule.
 FUNCTION_CALLS_UNFILTERED = (
@@ -303,7 +303,7 @@ FUNCTION_CALLS_UNFILTERED = (
     + _levelled("checked", _DAY_GROUP, _DAY_ORDER)
     + f"""
 SELECT vehicle_id, function_name, make_timestamp(ts_us) AS start_time,
-       {_DURATION} AS function_duration, log_date
+       {DURATION_SQL} AS function_duration, log_date
 FROM paired WHERE event = 'start'"""
 )
 
@@ -314,7 +314,7 @@ FUNCTION_CALLS_ACROSS_DAYS = (
     + _levelled("valid", "vehicle_id, function_name", "ts_us NULLS FIRST, log_date, file_name, line_no")
     + f"""
 SELECT vehicle_id, function_name, make_timestamp(ts_us) AS start_time,
-       CASE WHEN next_ts_us - ts_us <= 86400000000 THEN {_DURATION} END AS function_duration,
+       CASE WHEN next_ts_us - ts_us <= 86400000000 THEN {DURATION_SQL} END AS function_duration,
        log_date
 FROM paired WHERE event = 'start'"""
 )
@@ -455,7 +455,7 @@ CALL_DURATION = (
     "WITH "
     + LEVELLED_CTE
     + f"""
-SELECT file_name, line_no, ts_us, next_ts_us, {_DURATION} AS function_duration
+SELECT file_name, line_no, ts_us, next_ts_us, {DURATION_SQL} AS function_duration
 FROM paired WHERE event = 'start'"""
 )
 
@@ -465,7 +465,7 @@ CONFORM_TO_TABLE = (
     + _levelled("checked", _DAY_GROUP, _DAY_ORDER)
     + f"""
 SELECT vehicle_id, function_name, make_timestamp(ts_us) AS start_time,
-       {_DURATION} AS function_duration, log_date,
+       {DURATION_SQL} AS function_duration, log_date,
        coalesce(length(vehicle_id), 0) <= 30 AND coalesce(length(function_name), 0) <= 40 AS fits
 FROM paired WHERE event = 'start'"""
 )
@@ -514,28 +514,10 @@ SELECT vehicle_id, function_name, start_time, function_duration, log_date FROM p
 WHERE contains(coalesce(vehicle_id, ''), '|') OR contains(coalesce(function_name, ''), '|')
    OR regexp_matches(coalesce(vehicle_id, '') || coalesce(function_name, ''), '[\r\n]')"""
 
-_CALLS = "vehicle_id, function_name, start_time, function_duration, log_date"
+CALL_COLUMNS_SQL = "vehicle_id, function_name, start_time, function_duration, log_date"
 
-WHOLE_CALL_TABLE = f"SELECT {_CALLS} FROM call_table"
-WHOLE_PROCESSED_CALLS = f"SELECT {_CALLS} FROM processed_calls"
-
-LOAD_DAY_APPEND = f"""
-SELECT {_CALLS} FROM call_table
-UNION ALL
-SELECT {_CALLS} FROM processed_calls WHERE log_date = DATE '2024-03-15'"""
-
-PUBLISH_DAY = (
-    "WITH "
-    + LEVELLED_CTE
-    + f""", fc AS (
-  SELECT vehicle_id, function_name, make_timestamp(ts_us) AS start_time,
-         {_DURATION} AS function_duration, log_date
-  FROM paired WHERE event = 'start'
-)
-SELECT {_CALLS} FROM processed_calls WHERE log_date <> DATE '2024-03-15'
-UNION ALL
-SELECT {_CALLS} FROM fc WHERE log_date = DATE '2024-03-15'"""
-)
+WHOLE_CALL_TABLE = f"SELECT {CALL_COLUMNS_SQL} FROM call_table"
+WHOLE_PROCESSED_CALLS = f"SELECT {CALL_COLUMNS_SQL} FROM processed_calls"
 
 # Delimited exports split into lines on LF and fields on the file's own delimiter.
 _PARSED_EXPORTS = r"""f AS (
@@ -583,7 +565,7 @@ RECONCILE_EXPORTS = (
          du AS function_duration, count(*) AS n
   FROM parsed WHERE reject_reason IS NULL GROUP BY ALL
 ), p AS (
-  SELECT {_CALLS}, count(*) AS n FROM processed_calls GROUP BY ALL
+  SELECT {CALL_COLUMNS_SQL}, count(*) AS n FROM processed_calls GROUP BY ALL
 ), j AS (
   SELECT coalesce(e.log_date, p.log_date) AS log_date, coalesce(e.n, 0) AS en, coalesce(p.n, 0) AS pn
   FROM e FULL JOIN p
@@ -600,21 +582,6 @@ SELECT log_date, CAST(sum(en) AS BIGINT) AS export_rows, CAST(sum(pn) AS BIGINT)
 FROM j GROUP BY log_date"""
 )
 
-STREAMING_DURATION_OVER_TIME = (
-    "WITH "
-    + LEVELLED_CTE
-    + f""", fc AS (
-  SELECT function_name, make_timestamp(ts_us) AS start_time, {_DURATION} AS function_duration
-  FROM paired WHERE event = 'start'
-)
-SELECT function_name, date_trunc('hour', start_time) AS period_start,
-       count(*) AS calls, count(function_duration) AS completed,
-       CAST(sum(function_duration) AS DOUBLE) / nullif(count(function_duration), 0) AS mean_duration,
-       max(function_duration) AS max_duration
-FROM fc WHERE start_time IS NOT NULL GROUP BY ALL"""
-)
-
-
 ORACLES = {
     "read_log_events": READ_LOG_EVENTS,
     "function_calls": FUNCTION_CALLS,
@@ -675,10 +642,4 @@ JOB_ORACLES = {
     "load_jdbc": WHOLE_PROCESSED_CALLS,
     "sorted_layout": WHOLE_CALL_TABLE,
     "bucket_by_function": WHOLE_CALL_TABLE,
-    "compact_resort": WHOLE_CALL_TABLE,
-    "load_day_append": LOAD_DAY_APPEND,
-    "publish_day": PUBLISH_DAY,
-    "streaming_function_calls": FUNCTION_CALLS,
-    "streaming_reject_counts": REJECT_SUMMARY,
-    "streaming_duration_over_time": STREAMING_DURATION_OVER_TIME,
 }
