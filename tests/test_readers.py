@@ -88,3 +88,32 @@ def test_type_log_lines_reasons(spark):
         6: (1709251200_000000, None),
         7: (None, "bad_timestamp"),
     }
+
+
+def test_scan_day_files_reads_one_folder_and_fails_on_missing(spark):
+    import pytest
+
+    files = _files(
+        spark,
+        ("raw_logs/20240301/upload_a.csv", "Vehicle_id,function,event,timestamp\nV1,f,start,1709337600\n"),
+        ("raw_logs/20240302/upload_b.csv", "Vehicle_id,function,event,timestamp\nV1,f,end,1709251300\n"),
+    )
+    rows = logs.scan_day_files(files, "2024-03-02").collect()
+    assert [(r.path, r.event) for r in rows] == [("raw_logs/20240302/upload_b.csv", "end")]
+    plan = logs.scan_day_files(files, "2024-03-02")._jdf.queryExecution().optimizedPlan().toString()
+    assert "StartsWith" in plan
+    with pytest.raises(FileNotFoundError):
+        logs.scan_day_files(files, "2024-03-09")
+
+
+def test_read_csv_folders_infers_or_keeps_text(spark, tmp_path):
+    day = tmp_path / "raw_logs" / "20240301"
+    day.mkdir(parents=True)
+    (day / "upload_a.csv").write_text(
+        "Vehicle_id,function,event,timestamp\n007,f,start,1709251200.5\n7,f,end,1709251201\n"
+    )
+    inferred = logs.read_csv_folders(spark, [str(day)], infer_schema=True).collect()
+    assert sorted(r.Vehicle_id for r in inferred) == [7, 7]  # inference merges '007' and '7'
+    text = logs.read_csv_folders(spark, [str(day)]).collect()
+    assert sorted(r.Vehicle_id for r in text) == ["007", "7"]
+    assert {r.log_date.isoformat() for r in text} == {"2024-03-01"}

@@ -166,3 +166,12 @@ def test_jdbc_round_trip(spark):
             pytest.skip("embedded Derby JDBC driver not available")
         raise
     assert _ms(tables.read_jdbc(spark, url, "CALLS")) == _ms(calls)
+
+
+def test_one_day_read_prunes_partitions(spark, tmp_path):
+    out = str(tmp_path / "processed")
+    _calls(spark).write.partitionBy("log_date").parquet(out)
+    day = spark.read.parquet(out).where(F.col("log_date") == F.lit("2024-03-02").cast("date"))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_date" in plan
+    assert day.count() == 2
