@@ -91,13 +91,13 @@ class Parser:
         for symbol, state in steps[0].items():
             restart[symbol] = state | NEW_PHRASE
         table = np.tile(restart, (len(steps), 1))
-        for state, found in enumerate(steps):
+        for state, found in enumerate(steps[1:], 1):
             table[state, list(found)] = list(found.values())
         table[:, 0] = np.arange(len(steps))
         return table.ravel()
 
     def phrases(self, texts: list[str]) -> np.ndarray:
-        """Phrases of each text (rows) in each language (columns); the first of a lane is not counted."""
+        """Phrases of each text (rows) in each language (columns)."""
         codes = [self.encode(t) for t in texts]
         lanes = [-(-len(c) // LANE) for c in codes]
         grid = np.zeros((sum(lanes), LANE), dtype=np.uint8)

@@ -9,6 +9,7 @@ decides on every document.  Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import log
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 16_384  # bounds the ratio table, whatever the corpus
 TRUSTED_SAMPLE = 20_000  # trusted documents that the target distribution is fitted on
-MIN_SCORE = -0.05  # mean log-likelihood ratio per n-gram
+MIN_SCORE = -0.1  # mean log-likelihood ratio per n-gram
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 
@@ -35,14 +36,20 @@ def bucket(*hashes: Column) -> Column:
     return F.pmod(reduce(lambda first, second: F.shiftleft(first, 1).bitwiseXOR(second), hashes), F.lit(BUCKETS)).cast("int")
 
 
-def pair_buckets(hashes: Column) -> Column:
-    """Bucket of each pair of neighbouring words."""
-    following = F.slice(hashes, 2, F.size(hashes))
-    return F.zip_with(F.slice(hashes, 1, F.size(following)), following, lambda first, second: bucket(first, second))
+def n_gram_buckets(words: Column) -> Column:
+    """Buckets of all words and of all pairs of neighbouring words."""
+    first = F.slice(words, 1, F.size(words) - F.when(F.size(words) > 0, 1).otherwise(0))
+    pairs = F.zip_with(first, F.slice(words, 2, F.size(words)), lambda one, other: bucket(one, other))
+    return F.concat(F.transform(words, lambda word: bucket(word)), F.filter(pairs, lambda pair: pair.isNotNull()))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each bucket, trusted text against all of ``docs``.
+    """Log-likelihood ratio of each bucket, trusted text against all of ``docs``; zero without trusted text.
 
     ``docs`` has doc_id and text.  ``trusted`` has the doc_id of documents known
     to be good; the first ``TRUSTED_SAMPLE`` of them in hash order are used, so
@@ -55,59 +62,67 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id", "left")
         .select(hashed_words(F.col("text")).alias("words"), "trusted")
-        .select(F.explode(F.concat(F.transform("words", lambda word: bucket(word)), pair_buckets(F.col("words")))).alias("bucket"), "trusted")
+        .select(F.explode_outer(n_gram_buckets(F.col("words"))).alias("bucket"), "trusted")
+        .where("bucket is not null")
     )
     counts = {r["bucket"]: r for r in grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted")).collect()}
-    everything = sum(r["all"] for r in counts.values()) + BUCKETS
-    target = sum(r["trusted"] for r in counts.values()) + BUCKETS
-    if target == BUCKETS:
-        return [0.0] * BUCKETS
-    return [
-        log((counts[b]["trusted"] + 1) / target) - log((counts[b]["all"] + 1) / everything) if b in counts else 0.0
-        for b in range(BUCKETS)
-    ]
-
-
-def repeated_words(windows: Column) -> Column:
-    """Words inside three-word windows that occur more than once; ``windows`` is sorted by (hash, position)."""
-    marked = F.filter(
-        windows,
-        lambda w, i: (F.get(windows, i - 1)["hash"].eqNullSafe(w["hash"])) | (F.get(windows, i + 1)["hash"].eqNullSafe(w["hash"])),
-    )
-    return F.size(F.array_distinct(F.flatten(F.transform(marked, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))))
+    share = sum(r["trusted"] for r in counts.values()) / max(1, sum(r["all"] for r in counts.values()))
+    # One more of each keeps rare n-grams near zero, whatever the sizes of the two corpora.
+    return [log((counts[b]["trusted"] + 1) / (counts[b]["all"] * share + 1)) if b in counts else 0.0 for b in range(BUCKETS)]
+
+
+def repeated_words(words: Column) -> Column:
+    """Number of words inside three-word windows that occur more than once."""
+
+    def marked(windows: Column) -> Column:
+        """Positions of words in windows that equal a neighbour; ``windows`` is sorted by (hash, at)."""
+        again = F.filter(
+            windows,
+            lambda w, i: F.get(windows, i - 1)["hash"].eqNullSafe(w["hash"]) | F.get(windows, i + 1)["hash"].eqNullSafe(w["hash"]),
+        )
+        return F.size(F.array_distinct(F.flatten(F.transform(again, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))))
+
+    def counted(hashes: Column) -> Column:
+        """Most texts repeat no window at all; only the others are sorted."""
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(F.sort_array(placed), marked)).otherwise(0)
+
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return let(F.transform(starts, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), counted)
+
+
+def measures(text: Column, ratios: list[float], min_score: float) -> Column:
+    """All measures of a text and its verdict, as one struct."""
+    text = F.coalesce(text, F.lit(""))
+    table = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, BLANKS, "")) > 0)
+
+    def of_words(words: Column) -> Column:
+        total = F.aggregate(n_gram_buckets(words), F.lit(0.0), lambda so_far, b: so_far + F.get(table, b))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.regexp_replace(text, BLANKS, "")).cast("long").alias("word_chars"),
+            F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
+            let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
+            repeated_words(words).cast("long").alias("n_repeat_words"),
+            (total / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("score"),
+        )
+
+    def with_verdict(found: Column) -> Column:
+        failed = (found["n_words"] < MIN_WORDS) | (found["n_repeat_words"] > MAX_REPEAT_SHARE * found["n_words"])
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
+        kept = ~failed & (found["score"] >= min_score)
+        return F.struct(*[found[name].alias(name) for name in names], failed.alias("base_failed"), kept.alias("kept"))
+
+    return let(let(hashed_words(text), of_words), with_verdict)
 
 
 def judge(docs: DataFrame, ratios: list[float], min_score: float = MIN_SCORE) -> DataFrame:
     """Measure every document and decide whether it stays.
 
     Returns the input's columns in the struct ``doc``, so that none can clash,
-    with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, score and kept.  A NULL text counts as empty: it has no words
-    and fails.  Repeated rows get equal verdicts.
+    and the struct ``found`` with n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, score, base_failed and kept.  A NULL text counts as empty:
+    it has no words and fails.  Repeated rows get equal verdicts.
     """
-    text = F.coalesce(F.col("doc.text"), F.lit(""))
-    table = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, BLANKS, "")) > 0)
-    hashed = docs.select(F.struct("*").alias("doc")).select("doc", hashed_words(F.col("doc.text")).alias("words"), lines.alias("lines"))
-    size = F.size("words")
-    windows = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    single = F.aggregate("words", F.lit(0.0), lambda total, w: total + F.get(table, bucket(w)))
-    paired = F.aggregate(pair_buckets(F.col("words")), F.lit(0.0), lambda total, b: total + F.get(table, b))
-    measured = hashed.select(
-        "doc",
-        size.cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, BLANKS, "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.slice(windows, 1, F.greatest(size - 2, F.lit(0))).alias("windows"),
-        ((single + paired) / F.greatest(2 * size - 1, F.lit(1))).alias("score"),
-    )
-    # Most texts repeat no window at all; only the others are sorted.
-    has_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    placed = F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
-    ranked = measured.withColumn("windows", F.when(has_repeats, F.sort_array(placed)))
-    counted = ranked.withColumn(
-        "n_repeat_words", F.when(F.col("windows").isNull(), 0).otherwise(repeated_words(F.col("windows"))).cast("long")
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEAT_SHARE * F.col("n_words"))
-    return counted.drop("windows").withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= min_score))
+    return docs.select(F.struct("*").alias("doc"), measures(F.col("text"), ratios, min_score).alias("found"))

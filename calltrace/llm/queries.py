@@ -38,8 +38,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of each document, judged against the labelled good ones."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     ratios = quality_rules.bucket_ratios(docs, table(spark, root, "labels").where("quality = 1"))
-    judged = quality_rules.judge(docs, ratios)
-    return judged.select(F.col("doc.doc_id").alias("doc_id"), *[c for c in judged.columns if c != "doc"])
+    return quality_rules.judge(docs, ratios).select("doc.doc_id", "found.*")
 
 
 def turn_segmentations(spark: SparkSession, root: str) -> DataFrame:
@@ -81,12 +80,15 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = table(spark, root, "documents").select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
-    def joined(spans):
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        *map(number, kinds),
         F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
     )

@@ -51,18 +51,16 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (a, b) of the distinct fingerprints in column ``print`` that differ in at most ``max_bits`` bits."""
     segments = max_bits // 2 + 1
     width = -(-64 // segments)
-    tables, probes = [], []
-    for number in range(segments):
-        size = min(width, 64 - number * width)
-        value = F.shiftrightunsigned("print", number * width).bitwiseAND((1 << size) - 1 if size < 64 else -1)
-        cleared = [F.when(value.bitwiseAND(F.lit(1 << bit)) != 0, value.bitwiseXOR(F.lit(1 << bit))) for bit in range(min(size, 63))]
-        tables.append(F.struct(F.lit(number).alias("segment"), value.alias("value")))
-        probes.append(F.transform(F.array_compact(F.array(value, *cleared)), lambda v, n=number: F.struct(F.lit(n).alias("segment"), v.alias("value"))))
-    table = prints.select(F.col("print").alias("b"), F.inline(F.array(*tables)))
-    lookups = prints.select(F.col("print").alias("a"), F.inline(F.concat(*probes)))
-    return lookups.join(table, ["segment", "value"]).where(
-        (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    ).select("a", "b")
+    cut = prints.select("print", F.explode(F.array(*map(F.lit, range(segments)))).alias("segment"))
+    moved = F.call_function("shiftrightunsigned", "print", F.col("segment") * width)
+    table = cut.withColumn("value", moved.bitwiseAND((1 << width) - 1 if width < 64 else -1))
+    one = F.lit(1).cast("long")
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda bit: F.getbit("value", bit) == 1)
+    cleared = F.transform(set_bits, lambda bit: F.col("value").bitwiseXOR(F.call_function("shiftleft", one, bit)))
+    lookups = table.withColumn("value", F.explode(F.concat(F.array("value"), cleared)))
+    far = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    found = lookups.withColumnRenamed("print", "a").join(table.withColumnRenamed("print", "b"), ["segment", "value"])
+    return found.where((F.col("a") != F.col("b")) & (far <= max_bits)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -3,7 +3,7 @@
 Several heuristics vote on each document; each may be wrong or abstain.
 Expectation-maximisation estimates how often each one is right from where they
 agree, and gives every combination of votes a probability of being good.
-These probabilities train a linear scorer on hashed words, which then judges
+These probabilities train a linear scorer on hashed words and word shapes, which then judges
 every document, also where the heuristics are silent.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +51,7 @@ def posteriors(patterns: list[tuple[tuple[int | None, ...], int]]) -> dict[tuple
     cast = np.array([[2 if v is None else v for v in votes] for votes, _ in patterns])
     weight = np.array([count for _, count in patterns], dtype=float)
     one_hot = np.eye(3)[cast]
-    said = (cast == 1).sum(axis=1) - 1.5 * (cast == 0).sum(axis=1)
-    good = 1 / (1 + np.exp(-said))
+    good = 1 / (1 + np.exp(3.0 * (cast == 0).sum(axis=1) - 2))  # at first, one objection outweighs any praise
     for _ in range(ROUNDS):
         logs = []
         for belongs in (1 - good, good):
@@ -63,9 +62,15 @@ def posteriors(patterns: list[tuple[tuple[int | None, ...], int]]) -> dict[tuple
     return {votes: float(p) for (votes, _), p in zip(patterns, good)}
 
 
-def words(docs: DataFrame) -> DataFrame:
-    tokens = docs.withColumn("words", F.split(F.coalesce("text", F.lit("")), BLANKS))
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES).transform(tokens).drop("words")
+def features(docs: DataFrame) -> DataFrame:
+    """Hashed shares of words, of their shapes ("Aa," for "Then,"), and of words that follow themselves."""
+    text = F.coalesce("text", F.lit(""))
+    shapes = F.regexp_replace(F.regexp_replace(text, r"\p{Lu}+", "A"), r"\p{Ll}+", "a")
+    words = F.split(F.lower(text), BLANKS)
+    again = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.when(word == after, "same again").otherwise("new"))
+    tokens = docs.withColumn("tokens", F.concat(words, F.split(shapes, BLANKS), again))
+    hashed = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=FEATURES).transform(tokens)
+    return Normalizer(inputCol="counts", outputCol="features").transform(hashed).drop("tokens", "counts")
 
 
 def fit(docs: DataFrame) -> LogisticRegressionModel | None:
@@ -84,10 +89,9 @@ def fit(docs: DataFrame) -> LogisticRegressionModel | None:
     share = min(1.0, TRAINING_DOCS / total)
     sample = voted.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     same = [F.col(name).eqNullSafe(F.col(f"v_{name}")) for name in heuristics]
-    labelled = words(sample.join(F.broadcast(table), same)).select(
-        "features", F.inline(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")), F.struct(F.lit(0.0), 1 - F.col("good"))))
-    )
-    return LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25).fit(labelled.where("weight > 0.001"))
+    both = [F.struct(F.lit(label).alias("label"), weight.alias("weight")) for label, weight in ((1.0, F.col("good")), (0.0, 1 - F.col("good")))]
+    labelled = features(sample.join(F.broadcast(table), same)).select("features", F.inline(F.array(*both)))
+    return LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=25).fit(labelled.where("weight > 0.001"))
 
 
 def judge(docs: DataFrame, model: LogisticRegressionModel | None, least: float = 0.5) -> DataFrame:
@@ -98,6 +102,6 @@ def judge(docs: DataFrame, model: LogisticRegressionModel | None, least: float =
     rows = docs.select("doc_id", "text")
     if model is None:
         return rows.select("doc_id", F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
-    judged = model.transform(words(rows))
+    judged = model.transform(features(rows))
     score = F.when(F.length("text") > 0, vector_to_array("probability")[1]).otherwise(0.0)
     return judged.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= least)
