@@ -23,20 +23,27 @@ BLANKS = r"[\x20\x09-\x0D]+"
 
 
 def votes(text: Column) -> dict[str, Column]:
-    """1 for good, 0 for bad, NULL to abstain; each reads one sign of machine-made or broken text."""
-    length = F.greatest(F.length(text), F.lit(1))
-    symbols = F.length(F.regexp_replace(text, r"[^#*$%&|<>{}]+", "")) / length
-    capitals = F.length(F.regexp_replace(text, r"[^A-Z]+", "")) / length
-    shouts = F.length(F.regexp_replace(text, r"[^!?]+", "")) / length
+    """1 for good, 0 for bad, NULL to abstain; each reads one sign of machine-made or broken text.
+
+    Several of them see the same faults, which is what their accuracy is estimated from.
+    """
     words = F.split(text, BLANKS)
-    variety = F.size(F.array_distinct(words)) / F.size(words)
-    lines = F.split(text, "\n")
+
+    def share(count: Column) -> Column:
+        return F.length(count) / F.greatest(F.length(text), F.lit(1))
+
+    def vote(value: Column, good: float, bad: float) -> Column:
+        return F.when(value >= bad, 0).when(value <= good, 1)
+
+    endings = F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}[,.]?$"))) / F.size(words)
+    again = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: word == after)
     return {
-        "symbols": F.when(symbols > 0.02, 0).when(symbols < 0.005, 1),
-        "capitals": F.when(capitals > 0.3, 0).when(capitals < 0.1, 1),
-        "shouts": F.when(shouts > 0.02, 0).when(shouts < 0.01, 1),
-        "variety": F.when((F.size(words) > 50) & (variety < 0.2), 0).when(variety > 0.4, 1),
-        "lines": F.when(F.size(F.array_distinct(lines)) < 0.7 * F.size(lines), 0).when(F.size(lines) > 1, 1),
+        "symbols": vote(share(F.regexp_replace(text, r"[^#*$%&|<>{}]+", "")), 0.005, 0.02),
+        "capitals": vote(share(F.regexp_replace(text, r"[^A-Z]+", "")), 0.1, 0.3),
+        "marks": vote(share(F.regexp_replace(text, r"[\p{L}\p{N}\s]+", "")), 0.06, 0.1),
+        "endings": vote(endings, 0.15, 0.3),
+        "variety": F.when(F.size(words) > 50, vote(1 - F.size(F.array_distinct(words)) / F.size(words), 0.6, 0.8)),
+        "repeats": vote(F.size(F.filter(again, lambda same: same)) / F.size(words), 0.1, 0.3),
     }
 
 
@@ -50,13 +57,15 @@ def posteriors(patterns: list[tuple[tuple[int | None, ...], int]]) -> dict[tuple
         return {}
     cast = np.array([[2 if v is None else v for v in votes] for votes, _ in patterns])
     weight = np.array([count for _, count in patterns], dtype=float)
-    one_hot = np.eye(3)[cast]
-    good = 1 / (1 + np.exp(3.0 * (cast == 0).sum(axis=1) - 2))  # at first, one objection outweighs any praise
+    one_hot = np.eye(3)[cast][:, :, :2]  # to abstain says nothing about a document
+    objects = cast == 0  # at first, an objection weighs more the rarer its heuristic objects
+    good = 1 / (1 + np.exp(-2 - 2 * objects @ np.log((weight @ objects + 1) / (weight.sum() + 1))))
     for _ in range(ROUNDS):
         logs = []
         for belongs in (1 - good, good):
             mass = weight * belongs
-            rates = (np.einsum("p,pvs->vs", mass, one_hot) + 1) / (mass.sum() + 3)
+            rates = np.einsum("p,pvs->vs", mass, one_hot) + 1
+            rates /= rates.sum(axis=1, keepdims=True)
             logs.append(np.log(mass.sum() + 1) + np.einsum("pvs,vs->p", one_hot, np.log(rates)))
         good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
     return {votes: float(p) for (votes, _), p in zip(patterns, good)}
