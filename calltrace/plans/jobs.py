@@ -141,7 +141,8 @@ def process_days(spark: SparkSession, layout: Layout, days: list[str]) -> DataFr
     if not days:
         return spark.createDataFrame([], STATS_SCHEMA)
     events = _events_of(spark, layout, days)
-    figures = _event_figures(events).collect()
+    counted = _event_figures(events)
+    figures = counted.collect()
     with_rejects = [r["log_date"].isoformat() for r in figures if r["rejects"] > 0]
     with_calls = [r["log_date"].isoformat() for r in figures if r["valid_starts"] > 0]
 
@@ -157,7 +158,7 @@ def process_days(spark: SparkSession, layout: Layout, days: list[str]) -> DataFr
     tables.insert_days(spark, layout.table, written, days, with_calls)
     if layout.manifest:
         _record_files(events, layout.manifest, days)
-    return _stats(spark, _event_figures(events), written, days)
+    return _stats(spark, spark.createDataFrame(figures, counted.schema), written, days)
 
 
 def _record_files(events: DataFrame, manifest: str, days: list[str]) -> None:
@@ -232,11 +233,14 @@ def raw_day_range(spark: SparkSession, layout: Layout) -> tuple[str, str] | None
     return None if lo is None else (lo.isoformat(), hi.isoformat())
 
 
-def _finished(spark: SparkSession, progress: str) -> DataFrame | None:
+def _finished(spark: SparkSession, backfill: str) -> tuple[int, set[str]]:
+    """The last run of a backfill and the days that it has finished."""
     try:
-        return spark.read.schema(STATS_SCHEMA).parquet(progress)
+        done = spark.read.schema("run INT, log_date DATE").parquet(backfill).distinct().collect()
     except AnalysisException:
-        return None
+        return 0, set()
+    last = max((r.run for r in done), default=0)
+    return last, {r.log_date.isoformat() for r in done if r.run == last}
 
 
 def resume_backfill(
@@ -247,25 +251,23 @@ def resume_backfill(
     A batch's figures are written to the progress folder only after all its
     partitions are replaced; a batch cut short is simply redone, and because
     every write replaces whole days, redoing never doubles or half-writes a
-    day.  The result is read from the progress folder, so it equals one
-    uninterrupted run.
+    day.  Every range has progress of its own.  Once a run has finished all its
+    days, the next call starts a new run, which takes in lines that arrived
+    meanwhile.  The result equals one uninterrupted run.
     """
     if not layout.progress:
         raise ValueError("a resumable backfill needs a progress folder")
     days = _day_list(first, last)
-    done = _finished(spark, layout.progress)
-    done_days = set()
-    if done is not None:
-        done_days = {r[0].isoformat() for r in done.select("log_date").distinct().collect()}
+    backfill = f"{layout.progress}/{first}_{last}"
+    run, done = _finished(spark, backfill)
+    if done >= set(days):
+        run, done = run + 1, set()
     for i in range(0, len(days), batch_days):
-        batch = days[i : i + batch_days]
-        if set(batch) <= done_days:
-            continue
-        stats = process_days(spark, layout, batch)
-        stats.write.mode("overwrite").parquet(f"{layout.progress}/batch={batch[0]}")
-    result = spark.read.schema(STATS_SCHEMA).parquet(layout.progress)
-    wanted = [F.lit(d).cast("date") for d in days]
-    return result.where(F.col("log_date").isin(wanted)).select(*STATS_COLUMNS)
+        batch = [d for d in days[i : i + batch_days] if d not in done]
+        if batch:
+            stats = process_days(spark, layout, batch)
+            stats.write.mode("overwrite").parquet(f"{backfill}/run={run}/batch={batch[0]}")
+    return spark.read.schema(STATS_SCHEMA).parquet(f"{backfill}/run={run}").select(*STATS_COLUMNS)
 
 
 def reload_faulty_days(spark: SparkSession, table: str, processed: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 All writes go through Spark's committers.  Replacing days uses partition
 overwrites, never a delete by this code: dynamic overwrite for days that have
 rows, and a static ``INSERT OVERWRITE ... PARTITION`` for a day whose new
-result is empty, which Spark clears.  ``insertInto(overwrite=True)`` is never
-used, because in the default static mode it wipes every other day.
+result is empty, which Spark clears.  ``insertInto(overwrite=True)`` is used in
+dynamic mode only, because in static mode it wipes every other day.
 """
 
 from __future__ import annotations
 
 import contextlib
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,20 +130,6 @@ def clear_day(spark: SparkSession, table: str, day: str) -> None:
     )
 
 
-def replace_day(spark: SparkSession, table: str, rows: DataFrame, day: str) -> None:
-    """Replace one day of a table with ``rows`` (static partition overwrite, even if empty)."""
-    cols = [c for c in _table_columns(spark, table) if c != "log_date"]
-    view = f"_rows_{abs(hash((table, day)))}"
-    sorted_layout(rows.where(F.col("log_date") == F.lit(day).cast("date"))).createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (log_date = DATE'{day}') "
-            f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
-
-
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append rows by position, as a bulk load does; failures propagate."""
     cols = _table_columns(spark, table)
@@ -160,7 +147,7 @@ def publish(spark: SparkSession, calls: DataFrame, root: str, days: Iterable[str
     The folder is registered as a table so that a day whose new result is
     empty is cleared by a static partition overwrite.
     """
-    name = f"processed_{abs(hash(root))}"
+    name = f"processed_{crc32(root.encode()):08x}"
     create_partitioned_table(spark, name, PROCESSED_DDL, root)
     present = [r[0].isoformat() for r in calls.select("log_date").distinct().collect()]
     insert_days(spark, name, calls, days, [d for d in present if d in set(days)])
@@ -172,22 +159,17 @@ def compact(
     """Re-sort and merge the files of ``days`` in a day-partitioned table.
 
     The chosen rows are first checkpointed to the shared checkpoint folder, so
-    the overwrite never reads the files it replaces.  Range partitioning into
-    ``rows / rows_per_file`` slices gives each day about ``rows_per_file`` rows
-    per file, sorted by function and start time.
+    the overwrite never reads the files it replaces.  Each day gets one file
+    for every ``rows_per_file`` rows, but never more files than it had.
     """
-    days = sorted(set(days))
-    chosen = spark.table(table).where(F.col("log_date").isin([F.lit(d).cast("date") for d in days]))
-    frozen = chosen.checkpoint(eager=True)
-    present = [r[0].isoformat() for r in frozen.select("log_date").distinct().collect()]
-    slices = max(1, -(-frozen.count() // rows_per_file))
-    cols = _table_columns(spark, table)
-    laid = sorted_layout(frozen.select(*cols), slices)
-    with dynamic_overwrite(spark):
-        laid.write.insertInto(table, overwrite=True)
-    for day in days:
-        if day not in present:
-            clear_day(spark, table, day)
+    chosen = spark.table(table).where(F.col("log_date").isin([F.lit(d).cast("date") for d in set(days)]))
+    files = F.count_distinct("_metadata.file_path").alias("files")
+    figures = chosen.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows"), files).collect()
+    frozen = chosen.select(*_table_columns(spark, table)).checkpoint(eager=True)
+    for day, rows, files_now in sorted(figures):
+        laid = sorted_layout(frozen.where(F.col("log_date") == F.lit(day)), min(files_now, -(-rows // rows_per_file)))
+        with dynamic_overwrite(spark):
+            laid.write.insertInto(table, overwrite=True)
 
 
 def write_bucketed(calls: DataFrame, name: str, location: str, buckets: int) -> None:
@@ -254,22 +236,30 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
 
 def export_line(delimiter: str) -> F.Column:
-    """One call as a delimited line: start as 'yyyy-MM-dd HH:mm:ss.ffffff', duration or empty."""
+    """One call as a delimited line: start as 'yyyy-MM-dd HH:mm:ss.ffffff', duration or empty.
+
+    The time is written as it stands, whatever the session's time zone.
+    """
+    start = F.col("start_time").cast("timestamp_ntz").cast("string")
+    start = F.when(F.contains(start, F.lit(".")), start).otherwise(F.concat(start, F.lit(".")))
     return F.concat_ws(
         delimiter,
         F.col("vehicle_id"),
         F.col("function_name"),
-        F.date_format("start_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+        F.rpad(start, 26, "0"),
         F.coalesce(F.col("function_duration").cast("string"), F.lit("")),
     )
 
 
 def exportable(delimiter: str) -> F.Column:
-    """True when neither name holds the delimiter or a line break (no quoting exists)."""
-    bad = F.lit(False)
+    """True when a row has a day, a time and both names, and no name holds the delimiter or a line break.
+
+    The format has no quoting and no way to write a missing name or time.
+    """
+    bad = F.col("log_date").isNull() | F.col("start_time").isNull()
     for c in ("vehicle_id", "function_name"):
-        v = F.coalesce(F.col(c), F.lit(""))
-        bad = bad | F.contains(v, F.lit(delimiter)) | v.rlike("[\r\n]")
+        v = F.col(c)
+        bad = bad | v.isNull() | F.coalesce(F.contains(v, F.lit(delimiter)) | v.rlike("[\r\n]"), F.lit(False))
     return ~bad
 
 

@@ -140,7 +140,7 @@ def close_days(spark: SparkSession, folders: StreamFolders, days: list[str]) ->
     staged = _read(spark, folders.staging, STAGED_SCHEMA).where(F.col("log_date").isin(wanted))
     calls = pairing.pair_calls(staged)
     _write_days(calls.select(*pairing.CALL_COLUMNS), folders.processed)
-    written = spark.read.parquet(folders.processed).where(F.col("log_date").isin(wanted))
+    written = _read(spark, folders.processed, CALLS_SCHEMA).where(F.col("log_date").isin(wanted))
     _write_days(hourly_figures(written), folders.hourly)
     marks = spark.createDataFrame([(d,) for d in days], "day STRING").select(
         F.to_date("day").alias("log_date"), F.current_timestamp().alias("closed_at")

@@ -124,3 +124,12 @@ def test_reload_faulty_days(spark, layout):
     repaired = jobs.reload_faulty_days(spark, layout.table, processed)
     verdicts = {r.verdict for r in reports.load_quality_check(processed, repaired).collect()}
     assert verdicts == {"ok"}
+
+
+def test_overlapping_backfills_and_late_lines(spark, layout):
+    jobs.resume_backfill(spark, layout, DAYS[0], DAYS[1], batch_days=2)
+    first = jobs.resume_backfill(spark, layout, DAYS[1], DAYS[2], batch_days=2).collect()
+    assert sorted(r.log_date.isoformat() for r in first) == DAYS[1:]
+    write_raw(spark, raw_day(DAYS[2], "late.csv", vehicle="V7"), layout.raw, mode="append")
+    second = {r.log_date: r.lines for r in jobs.resume_backfill(spark, layout, DAYS[1], DAYS[2], batch_days=2).collect()}
+    assert {r.log_date: r.lines * (2 if r.log_date.isoformat() == DAYS[2] else 1) for r in first} == second

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from calltrace.operators import reports
-from calltrace.plans import tables
+from calltrace.plans import outputs, tables
 from calltrace.schema import CALL_COLUMNS
+from calltrace.sources import logs
 
 from builders import CALL_DDL, call
 
@@ -108,6 +109,54 @@ def test_sorted_layout_and_compaction(spark, tmp_path):
     assert _ms(spark.table(name)) == _ms(after_df)
 
 
+def test_compaction_never_adds_files(spark, tmp_path):
+    name = _table(spark, tmp_path)
+    calls = _calls(spark)
+    tables.append_rows(spark, name, calls.repartition(1))
+    per_day = F.count_distinct("_metadata.file_path").alias("files")
+    before = {r.log_date: r.files for r in spark.table(name).groupBy("log_date").agg(per_day).collect()}
+    tables.compact(spark, name, [d.isoformat() for d in before], rows_per_file=1)
+    after = {r.log_date: r.files for r in spark.table(name).groupBy("log_date").agg(per_day).collect()}
+    assert after.keys() == before.keys() and all(after[d] <= before[d] for d in before)
+    assert _ms(spark.table(name)) == _ms(calls)
+
+
+def test_export_and_reload_agree_in_a_zone_with_daylight_saving(spark, tmp_path):
+    rows = [
+        call("V1", "plan", "2024-03-10 02:30:00", "1.5", "2024-03-10"),
+        call("V1", "plan", "2024-03-10 02:59:59.000001", None, "2024-03-10"),
+    ]
+    unwritable = [call(None, "plan", "2024-03-10 01:00:00", "1", "2024-03-10"), call("V|1", "plan", "2024-03-10 01:00:00", "1", "2024-03-10")]
+    no_day = (*rows[0][:4], None)
+    no_time = (*rows[0][:2], None, *rows[0][3:])
+    calls = spark.createDataFrame([*rows, *unwritable, no_day, no_time], CALL_DDL)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        refused = tables.export_delimited(spark, calls, str(tmp_path / "export"))
+        assert refused.count() == 4
+        back = tables.parse_exports(tables.read_exports(spark, str(tmp_path / "export")))
+        assert _ms(back.select(*calls.columns)) == _ms(spark.createDataFrame(rows, CALL_DDL))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_wide_names_in_exports_reach_the_table(spark, tmp_path):
+    name = f"wide_{uuid.uuid4().hex[:8]}"
+    tables.create_partitioned_table(spark, name, tables.PROCESSED_DDL, str(tmp_path / name))
+    content = "V1|" + "f" * 60 + "|2024-03-01 01:00:00|1.5\nV1|g|2024-03-01 01:00:00|NaN\n"
+    exports = spark.createDataFrame([("processed_export/20240301/part-0.txt", "|", content)], "path STRING, delimiter STRING, content STRING")
+    assert outputs.append_exports(spark, exports, name).count() == 2
+    assert [len(r.function_name) for r in spark.table(name).collect()] == [60]
+
+
+def test_rejects_without_a_valid_day_are_kept(spark, tmp_path):
+    lines = [("no-day", "a.csv", 1, "V1", "f", "heartbeat", "1"), ("20240301", "a.csv", 2, "V1", "f", "heartbeat", "1")]
+    events = logs.type_log_lines(spark.createDataFrame(lines, logs.LOG_LINE_SCHEMA))
+    kept = outputs.set_rejects_aside(spark, events, str(tmp_path / "quarantine")).collect()
+    assert sorted(r.line_no for r in kept) == [1, 2]
+
+
 def test_bucketed_aggregate_has_no_exchange(spark, tmp_path):
     name = f"bucketed_{uuid.uuid4().hex[:8]}"
     tables.write_bucketed(_calls(spark), name, str(tmp_path / name), 4)

@@ -41,6 +41,15 @@ def test_stream_equals_batch_after_restart(spark, tmp_path):
     assert got == want
 
 
+def test_a_first_day_without_starts_closes(spark, tmp_path):
+    lines = [(d, f"{d}.csv", 1, "V1", "f", event, t) for d, event, t in (("20240301", "end", "1709290000"), ("20240305", "start", "1709640000"))]
+    source, folders = str(tmp_path / "input"), S.StreamFolders(str(tmp_path / "stream"))
+    write_raw(spark, lines, source, mode="append")
+    S.start_pairing(S.read_line_stream(spark, source, 1), folders, lateness_days=1).awaitTermination()
+    S.finish(spark, folders)
+    assert [r.vehicle_id for r in S.processed_calls(spark, folders).collect()] == ["V1"]
+
+
 def test_reject_counts_after_restart(spark, tmp_path):
     rows = _lines()
     source = str(tmp_path / "input")
