@@ -50,9 +50,15 @@ def scan_csv_logs(spark: SparkSession, root: str) -> DataFrame:
     return logs.scan_csv_files(read_table(spark, root, "log_files"))
 
 
-def scan_log_day(spark: SparkSession, root: str, day: str = "2024-03-15") -> DataFrame:
-    """The parsed lines of one collection day folder only."""
-    return logs.scan_day_files(read_table(spark, root, "log_files"), day)
+def scan_log_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The parsed lines of one collection day folder only, by default the latest."""
+    files = read_table(spark, root, "log_files")
+    if day is None:
+        latest = files.agg(F.max(C.day_from_path("path"))).first()[0]
+        if latest is None:
+            raise FileNotFoundError("no raw_logs folder")
+        day = latest.isoformat()
+    return logs.scan_day_files(files, day)
 
 
 def epoch_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
