@@ -23,6 +23,7 @@ MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 
 BLANKS = r"[\x20\x09-\x0D]+"
+NO_BLANK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[^#*$%&|<>]+"
 
 
@@ -58,13 +59,13 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     sample = trusted.select("doc_id").where("doc_id is not null").distinct()
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE).withColumn("trusted", F.lit(1))
-    grams = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id", "left")
-        .select(hashed_words(F.col("text")).alias("words"), "trusted")
-        .select(F.explode_outer(n_gram_buckets(F.col("words"))).alias("bucket"), "trusted")
-        .where("bucket is not null")
-    )
+    words = F.split(F.coalesce("text", F.lit("")), BLANKS)
+    # One row per word with the word after it: such rows stay inside generated code, which counts them far faster.
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left").select(words.alias("words"), "trusted")
+    pairs = texts.select(F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("after"))), "trusted").where("words != ''")
+    hashed = pairs.select(F.xxhash64("words").alias("word"), F.when(F.col("after") != "", F.xxhash64("after")).alias("after"), "trusted")
+    both = F.array(bucket(F.col("word")), bucket(F.col("word"), F.col("after")))
+    grams = hashed.select(F.explode(both).alias("bucket"), "trusted").where("bucket is not null")
     counts = {r["bucket"]: r for r in grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted")).collect()}
     share = sum(r["trusted"] for r in counts.values()) / max(1, sum(r["all"] for r in counts.values()))
     # One more of each keeps rare n-grams near zero, whatever the sizes of the two corpora.
@@ -95,7 +96,7 @@ def measures(text: Column, ratios: list[float], min_score: float) -> Column:
     """All measures of a text and its verdict, as one struct."""
     text = F.coalesce(text, F.lit(""))
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, BLANKS, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NO_BLANK))
 
     def of_words(words: Column) -> Column:
         total = F.aggregate(n_gram_buckets(words), F.lit(0.0), lambda so_far, b: so_far + F.get(table, b))
