@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENT_LENGTHS = (32, 8, 2)  # coarse to fine
-VECTOR_BLOCK, QUERY_BLOCK = 8192, 1024  # rows that one group compares
+VECTOR_BLOCK, QUERY_BLOCK = 8192, 32_768  # rows that one group compares; larger blocks are sent fewer times
 CHUNK = 64  # queries bounded at once
 FOUND = "query_id long, vec_id long, score long"
 
