@@ -46,7 +46,8 @@ STATS_COLUMNS = [f.name for f in STATS_SCHEMA.fields]
 class Layout:
     """Where a pipeline reads and writes.
 
-    ``raw`` is the stored raw lines (Parquet with ``log_day``); ``processed``,
+    ``raw`` is the stored raw lines (Parquet with ``log_day``) or, with
+    ``csv_folders``, a folder of ``yyyyMMdd`` folders with CSV files; ``processed``,
     ``quarantine`` and ``table`` are catalog tables partitioned by ``log_date``;
     ``progress`` is a folder where a resumable backfill records finished days;
     ``manifest`` is a folder, partitioned by day, listing the raw files each
@@ -59,6 +60,7 @@ class Layout:
     table: str
     progress: str | None = None
     manifest: str | None = None
+    csv_folders: bool = False
 
 
 def workspace(spark: SparkSession, name: str) -> str:
@@ -69,7 +71,7 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/calltrace/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def create_layout(spark: SparkSession, raw: str, root: str, prefix: str) -> Layout:
+def create_layout(spark: SparkSession, raw: str, root: str, prefix: str, csv_folders: bool = False) -> Layout:
     """Create the processed, quarantine and calls tables under ``root``."""
     layout = Layout(
         raw=raw,
@@ -78,6 +80,7 @@ def create_layout(spark: SparkSession, raw: str, root: str, prefix: str) -> Layo
         table=f"{prefix}_calls",
         progress=f"{root}/progress",
         manifest=f"{root}/manifest",
+        csv_folders=csv_folders,
     )
     tables.create_partitioned_table(spark, layout.processed, tables.PROCESSED_DDL, f"{root}/processed")
     tables.create_quarantine_table(spark, layout.quarantine, f"{root}/quarantine")
@@ -90,10 +93,20 @@ def _day_list(first: str, last: str) -> list[str]:
     return [(a + dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
 
 
-def _events_of(spark: SparkSession, layout: Layout, days: list[str]) -> DataFrame:
-    keys = [d.replace("-", "") for d in days]
-    lines = logs.read_log_lines(spark, layout.raw).where(F.col("log_day").isin(keys))
-    return logs.type_log_lines(lines)
+def _raw_input(spark: SparkSession, layout: Layout, days: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed events of the days, or of all days, and the (log_date, file_name) pairs behind them.
+
+    Both come from one listing of the input, so a file that arrives meanwhile is
+    in neither.  Pairs can repeat; those of CSV folders include files without lines.
+    """
+    if layout.csv_folders:
+        stored = logs.read_day_folders(spark, layout.raw, days)
+        files = stored.select(C.day_from_path("path").alias("log_date"), F.col("path").alias("file_name"))
+        return logs.parse_log_files(stored).withColumnRenamed("path", "file_name"), files
+    lines = logs.read_log_lines(spark, layout.raw)
+    if days is not None:
+        lines = lines.where(F.col("log_day").isin([d.replace("-", "") for d in days]))
+    return logs.type_log_lines(lines), lines.select(C.day_from_key("log_day").alias("log_date"), "file_name")
 
 
 def _event_figures(events: DataFrame) -> DataFrame:
@@ -140,7 +153,7 @@ def process_days(spark: SparkSession, layout: Layout, days: list[str]) -> DataFr
     days = sorted(set(days))
     if not days:
         return spark.createDataFrame([], STATS_SCHEMA)
-    events = _events_of(spark, layout, days)
+    events, files = _raw_input(spark, layout, days)
     counted = _event_figures(events)
     figures = counted.collect()
     with_rejects = [r["log_date"].isoformat() for r in figures if r["rejects"] > 0]
@@ -157,14 +170,13 @@ def process_days(spark: SparkSession, layout: Layout, days: list[str]) -> DataFr
     )
     tables.insert_days(spark, layout.table, written, days, with_calls)
     if layout.manifest:
-        _record_files(events, layout.manifest, days)
+        _record_files(files, layout.manifest, days)
     return _stats(spark, spark.createDataFrame(figures, counted.schema), written, days)
 
 
-def _record_files(events: DataFrame, manifest: str, days: list[str]) -> None:
+def _record_files(files: DataFrame, manifest: str, days: list[str]) -> None:
     """Replace the days' entries of the manifest with the files this run read."""
-    files = events.select("log_date", "file_name").distinct()
-    present = files.where(F.col("log_date").isin([F.lit(d).cast("date") for d in days]))
+    present = files.distinct().where(F.col("log_date").isin([F.lit(d).cast("date") for d in days]))
     (
         present.repartition(1, "log_date")
         .write.mode("overwrite")
@@ -182,11 +194,9 @@ def _manifest(spark: SparkSession, manifest: str) -> DataFrame:
 
 
 def run_day(spark: SparkSession, layout: Layout, day: str) -> DataFrame:
-    """Daily job for one collection day; a day without raw lines is an error."""
-    key = day.replace("-", "")
-    present = logs.read_log_lines(spark, layout.raw).where(F.col("log_day") == key).limit(1).count()
-    if present == 0:
-        raise FileNotFoundError(f"no raw lines for collection day {day}")
+    """Daily job for one collection day; a day without raw input is an error."""
+    if _raw_input(spark, layout, [day])[1].isEmpty():
+        raise FileNotFoundError(f"no raw input for collection day {day}")
     return process_days(spark, layout, [day])
 
 
@@ -197,9 +207,7 @@ def backfill(spark: SparkSession, layout: Layout, first: str, last: str) -> Data
 
 def catch_up(spark: SparkSession, layout: Layout) -> DataFrame:
     """Process the raw days that have no rows in the calls table yet."""
-    raw_days = logs.read_log_lines(spark, layout.raw).select(
-        C.day_from_key("log_day").alias("log_date")
-    ).where(F.col("log_date").isNotNull()).distinct()
+    raw_days = _raw_input(spark, layout)[1].select("log_date").where("log_date is not null").distinct()
     loaded = spark.table(layout.table).select("log_date").distinct()
     todo = raw_days.join(loaded, "log_date", "left_anti")
     days = [r[0].isoformat() for r in todo.collect()]
@@ -214,9 +222,7 @@ def days_with_new_files(spark: SparkSession, layout: Layout) -> list[str]:
     """
     if not layout.manifest:
         raise ValueError("finding new files needs a manifest folder")
-    raw = logs.read_log_lines(spark, layout.raw).select(
-        C.day_from_key("log_day").alias("log_date"), "file_name"
-    ).where(F.col("log_date").isNotNull()).distinct()
+    raw = _raw_input(spark, layout)[1].where("log_date is not null").distinct()
     new = raw.join(_manifest(spark, layout.manifest), ["log_date", "file_name"], "left_anti")
     return sorted(r[0].isoformat() for r in new.select("log_date").distinct().collect())
 
@@ -228,8 +234,8 @@ def rerun_days_with_new_files(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def raw_day_range(spark: SparkSession, layout: Layout) -> tuple[str, str] | None:
     """First and last collection day present in the raw lines."""
-    days = logs.read_log_lines(spark, layout.raw).select(C.day_from_key("log_day").alias("d"))
-    lo, hi = days.agg(F.min("d"), F.max("d")).collect()[0]
+    days = _raw_input(spark, layout)[1]
+    lo, hi = days.agg(F.min("log_date"), F.max("log_date")).collect()[0]
     return None if lo is None else (lo.isoformat(), hi.isoformat())
 
 

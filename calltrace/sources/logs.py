@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -249,6 +250,25 @@ def scan_day_files(files: DataFrame, day: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def read_day_folders(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
+    """Whole CSV files (path, content) under ``root/<yyyyMMdd>/`` for days 'yyyy-MM-dd', or for every day.
+
+    ``path`` is the day folder and the file's name, so a date elsewhere in
+    ``root`` is never taken for the collection day.  Days without a folder give
+    no rows.  A file is read only where its content is used.
+    """
+    keys = "[0-9]" * 8 if days is None else "{" + ",".join(day.replace("-", "") for day in days) + "}"
+    try:
+        files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{keys}/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_FILE_SCHEMA)
+    return files.select(
+        F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("path"), F.col("content").cast("string").alias("content")
+    )
+
+
 def read_csv_folders(
     spark: SparkSession, paths: Iterable[str], sep: str = ",", infer_schema: bool = False
 ) -> DataFrame:
