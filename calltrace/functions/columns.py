@@ -111,8 +111,8 @@ def day_key(day: Column | str) -> Column:
 
 
 def day_from_path(path: Column | str) -> Column:
-    """Collection day of a file path: the first '/yyyyMMdd/' folder segment."""
-    return day_from_key(F.regexp_extract(_col(path), r"(?:^|/)([0-9]{8})/", 1))
+    """Collection day of a file path: the first '/yyyyMMdd/' or '/name=yyyyMMdd/' folder segment."""
+    return day_from_key(F.regexp_extract(_col(path), r"(?:^|/)(?:\w+=)?([0-9]{8})/", 1))
 
 
 def char_length(text: Column | str) -> Column:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from calltrace.functions import columns as C
 from calltrace.plans import jobs
 
 from builders import raw_day, write_raw
@@ -60,3 +61,9 @@ def test_only_days_with_new_csv_files_run_again(spark, layouts):
     _write_csv(folder, DAYS[0], "upload_late.csv", raw_day(DAYS[0], "upload_late.csv", vehicle="V2"))
     again = jobs.rerun_days_with_new_files(spark, layout).collect()
     assert [(r.log_date.isoformat(), r.lines, r.calls) for r in again] == [(DAYS[0], 16, 6)]
+
+
+def test_day_of_plain_and_named_folders(spark):
+    paths = ["raw/20240301/a.csv", "raw/day=20240301/file=a.csv/part", "raw/120240301/a.csv", "raw/20241301/a.csv"]
+    found = spark.createDataFrame([(p,) for p in paths], "path string").select("path", C.day_from_path("path").alias("day")).collect()
+    assert [str(dict(map(tuple, found))[p]) for p in paths] == ["2024-03-01", "2024-03-01", "None", "None"]
