@@ -41,13 +41,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.judge(docs, ratios).select("doc.doc_id", "found.*")
 
 
-def turn_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """Sampled segmentations of each conversation turn, to vary the tokens seen in fine-tuning."""
-    model = tokenizer("piece_bpe_32k.model")
-    key = F.concat_ws("/", "conv_id", "turn")
-    drawn = segmentation.sampled_segmentations(F.col("text"), key, model, SEGMENTATIONS)
-    turns = table(spark, root, "conversations")
-    return turns.select("conv_id", "turn", F.posexplode(drawn).alias("sample", "found")).select("conv_id", "turn", "sample", "found.*")
+def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled segmentations of each whole document, to vary the tokens seen in training, and whether they decode to its text."""
+    return segmentation.segmented(table(spark, root, "documents"), tokenizer("piece_bpe_32k.model"), SEGMENTATIONS)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

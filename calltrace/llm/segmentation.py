@@ -17,14 +17,17 @@ from math import exp, expm1, inf, log, log1p
 from random import Random
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 MAX_WORDS = 200_000  # a worker forgets its word lattices beyond this many
 
+BATCH_IDS = 1_000_000  # ids that a worker holds before it hands them on
+
 SAMPLES = "array<struct<ids:array<int>,log_prob:double,inclusion:double>>"
 
 
@@ -151,3 +154,33 @@ def decoded(ids: Column, model_file: str) -> Column:
             yield pd.Series([None if x is None else model.decode([int(i) for i in x]) for x in lists], dtype=object)
 
     return decode(ids)
+
+
+def segmented(docs: DataFrame, model_file: str, k: int) -> DataFrame:
+    """Up to ``k`` distinct segmentations of every whole text (doc_id, text), each decoded again.
+
+    Returns doc_id, sample, ids, log_prob, inclusion and reads_back, which tells
+    whether the ids decode to the normalised text.  Samples depend on doc_id as
+    they do on the key of ``sampled_segmentations``.  Results leave a worker in
+    small batches, so that long texts do not pile up.
+    """
+    schema = "doc_id long, sample int, ids array<int>, log_prob double, inclusion double, reads_back boolean"
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drawing = sampler(model_file)
+        rows, held = [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_id = None if pd.isna(doc_id) else int(doc_id)
+                plain = drawing.model.normalize(text or "").replace(SPACE, " ").removeprefix(" ")
+                for number, s in enumerate(drawing.sample(text, k, str(doc_id))):
+                    rows.append((doc_id, number, np.array(s.ids, dtype="int32"), s.log_prob, s.inclusion, drawing.model.decode(s.ids) == plain))
+                    held += len(s.ids)
+                if held >= BATCH_IDS:
+                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+
+    return docs.select("doc_id", "text").mapInPandas(run, schema)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from calltrace.llm import quality_rules, secret_scan, segmentation, token_counts
+from calltrace.llm import quality_rules, queries, secret_scan, segmentation, token_counts
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +111,15 @@ def test_sampled_segmentations_are_distinct_and_spell_the_text(odd_documents, od
     assert no_documents.select(drawn).count() == 0
 
 
+def test_every_whole_document_is_segmented_and_reads_back(spark, odd_documents, odd_texts, tokenizers, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizers)
+    odd_documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.document_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(range(len(odd_texts)))
+    assert all(r.reads_back for r in rows)
+    assert max(len(r.ids) for r in rows) > 30_000  # the longest text has as many words
+
+
 def test_samples_follow_the_probabilities_of_segmentations(model_file):
     sampler = segmentation.Sampler(model_file)
     everything = sampler.sample("abcd", 1000, 0)
