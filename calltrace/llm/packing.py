@@ -1,15 +1,18 @@
 """Pack documents into training sequences beside lexically related ones.
 
-Documents are taken in blocks.  Each block gets a BM25 index of its own.  A
-seed document opens a sequence, its rarest terms are looked up in the index,
-and the neighbours not used yet fill the window, best first.  The neighbour
-that no longer fits is cut, so that sequences are full; what is left over at
-the end of a block goes on to the next.
+Whole windows of long documents are sequences of their own.  What remains of
+each document is compared with the remainders of the whole corpus by BM25, and
+linked to the best match.  Linked remainders are then brought together, block
+by block.  In a block, a seed opens a sequence, its rarest terms are looked up
+in the block's index, and the neighbours not used yet fill the window, best
+first.  The neighbour that no longer fits is cut, so that sequences are full;
+what is left over at the end of a block goes on to the next.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -19,10 +22,15 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from calltrace.llm.components import components, shared_folder
 
 WINDOW = 2048
 END_ID = 1
-BLOCK_DOCS = 1024  # remainders that one index covers
+BLOCK_DOCS = 1024  # remainders that are packed together; linked ones stay together up to four times as many
+INDEX_DOCS = 32_768  # remainders in one index of the search for best matches
+SEARCHED = 1_000_000  # remainders whose terms are sent to all tasks at once
 QUERY_TERMS = 32
 K1, B = 1.2, 0.75
 MAX_WORDS = 1_000_000  # a worker forgets its words beyond this many
@@ -39,6 +47,23 @@ class Piece(NamedTuple):
     doc_tokens: int
 
 
+class Corpus(NamedTuple):
+    """What BM25 has to know of all pieces."""
+
+    idf: np.ndarray
+    mean_length: float
+
+
+def corpus_of(holding: np.ndarray, n_pieces: int, n_ids: int) -> Corpus:
+    """``holding`` has the number of pieces with each term."""
+    return Corpus(np.log1p((n_pieces - holding + 0.5) / (holding + 0.5)), n_ids / max(1, n_pieces))
+
+
+def query_terms(terms: np.ndarray, corpus: Corpus) -> np.ndarray:
+    """The rarest of the distinct terms of a piece."""
+    return terms[np.argsort(-corpus.idf[terms], kind="stable")[:QUERY_TERMS]]
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer whose tokens never cross a blank, by remembering words."""
 
@@ -67,9 +92,9 @@ def word_tokenizer(file: str) -> WordTokenizer:
 
 
 class Index:
-    """BM25 index over a block of pieces."""
+    """BM25 index over some pieces; without ``corpus`` they count as the whole corpus."""
 
-    def __init__(self, pieces: list[Piece]) -> None:
+    def __init__(self, pieces: list[Piece], corpus: Corpus | None = None) -> None:
         terms, docs, counts = [], [], []
         for number, piece in enumerate(pieces):
             found, times = np.unique(piece.ids, return_counts=True)
@@ -80,29 +105,30 @@ class Index:
         term, self.docs, count = np.concatenate(terms), np.concatenate(docs), np.concatenate(counts)
         order = np.argsort(term, kind="stable")
         term, self.docs, count = term[order], self.docs[order], count[order]
-        self.first = np.searchsorted(term, np.arange(int(term[-1]) + 2))
-        holding = np.diff(self.first)
-        self.idf = np.log1p((len(pieces) - holding + 0.5) / (holding + 0.5))
         lengths = np.array([len(p.ids) for p in pieces])
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weights = self.idf[term] * count * (K1 + 1) / (count + norm[self.docs])
+        self.corpus = corpus = corpus or corpus_of(np.bincount(term), len(pieces), lengths.sum())
+        self.first = np.searchsorted(term, np.arange(len(corpus.idf) + 1)).tolist()
+        norm = K1 * (1 - B + B * lengths / corpus.mean_length)
+        self.weights = corpus.idf[term] * count * (K1 + 1) / (count + norm[self.docs])
         self.size = len(pieces)
 
+    def scores(self, terms: np.ndarray) -> np.ndarray:
+        """Score of every piece for the terms."""
+        entries = [slice(self.first[t], self.first[t + 1]) for t in terms.tolist()]
+        docs, weights = (np.concatenate([x[e] for e in entries]) for x in (self.docs, self.weights))
+        return np.bincount(docs, weights, minlength=self.size)
+
     def ranked(self, seed: int) -> np.ndarray:
         """Pieces by falling score for the seed's rarest terms; the order of equals is fixed."""
-        terms = self.own_terms[seed]
-        terms = terms[np.argsort(-self.idf[terms], kind="stable")[:QUERY_TERMS]]
-        entries = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
-        scores = np.bincount(self.docs[entries], self.weights[entries], minlength=self.size)
-        return np.argsort(-scores, kind="stable")
+        return np.argsort(-self.scores(query_terms(self.own_terms[seed], self.corpus)), kind="stable")
 
 
-def pack_block(pieces: list[Piece], window: int) -> tuple[list[list[Piece]], list[Piece]]:
+def pack_block(pieces: list[Piece], window: int, corpus: Corpus | None = None) -> tuple[list[list[Piece]], list[Piece]]:
     """Full sequences, and the pieces left over, which are shorter than a window together."""
     left: dict[int, Piece] = dict(enumerate(pieces))
     total = sum(len(p.ids) for p in pieces)
     sequences = []
-    index = Index(pieces) if total >= window else None
+    index = Index(pieces, corpus) if total >= window else None
     while total >= window:
         seed = next(iter(left))
         sequence, room = [], window
@@ -121,20 +147,131 @@ def pack_block(pieces: list[Piece], window: int) -> tuple[list[list[Piece]], lis
     return sequences, list(left.values())
 
 
+def ids_of(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored, dtype="<u4")
+
+
+def cut(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
+    """Whole windows of each document, and its remainder, which alone keeps its ids; ``piece`` numbers them."""
+    schema = "piece long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = word_tokenizer(tokenizer_file).encode
+        piece = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for begin in range(0, len(batch), BLOCK_DOCS):
+                part, out = batch.iloc[begin : begin + BLOCK_DOCS], []
+                for doc_id, ids in zip(part["doc_id"], encode([t or "" for t in part["text"]], end_id)):
+                    for at in range(0, len(ids), window):
+                        held = ids[at : at + window].tobytes()
+                        length = len(held) // 4
+                        out.append((piece, None if pd.isna(doc_id) else int(doc_id), at, length, crc32(held), len(ids), held if length < window else None))
+                        piece += 1
+                yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")]).astype({"doc_id": "Int64"})
+
+    return docs.select("doc_id", "text").mapInPandas(run, schema)
+
+
+def statistics(rest: DataFrame) -> tuple[Corpus, int]:
+    """Term weights over all remainders, and their number; one row per vocabulary entry reaches the driver."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        holding, pieces, total = np.zeros(0, dtype="int64"), 0, 0
+        for batch in batches:
+            for begin in range(0, len(batch), BLOCK_DOCS):
+                part = [ids_of(x) for x in batch["ids"].iloc[begin : begin + BLOCK_DOCS]]
+                found = np.bincount(np.concatenate([np.unique(x) for x in part]))
+                holding = np.pad(holding, (0, max(0, len(found) - len(holding))))
+                holding[: len(found)] += found
+                pieces, total = pieces + len(part), total + sum(map(len, part))
+        terms = np.flatnonzero(holding)
+        yield pd.DataFrame({"term": [-2, -1, *terms], "n": [pieces, total, *holding[terms]]})
+
+    rows = rest.select("ids").mapInPandas(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    found = {r["term"]: r["n"] for r in rows}
+    pieces, total = found.pop(-2, 0), found.pop(-1, 0)
+    holding = np.zeros(max(found, default=-1) + 1)
+    holding[list(found)] = list(found.values())
+    return corpus_of(holding, pieces, total), pieces
+
+
+def best_matches(rest: DataFrame, corpus: Corpus, pieces: int) -> DataFrame:
+    """Each remainder (a) with the one of the whole corpus (b) that scores highest for its rarest terms.
+
+    Every remainder is compared with all that share a term, so the work grows
+    with the square of their number.  A remainder without any match is left out.
+    """
+    context = rest.sparkSession.sparkContext
+    tasks = -(-pieces // (INDEX_DOCS * context.defaultParallelism)) * context.defaultParallelism
+    passes = -(-pieces // SEARCHED)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            terms = [query_terms(np.unique(ids_of(x)), corpus).astype("<u4").tobytes() for x in batch["ids"]]
+            yield pd.DataFrame({"piece": batch["piece"], "terms": terms})
+
+    def matches(number: int) -> DataFrame:
+        asked = rest.where(F.pmod(F.xxhash64("piece"), F.lit(passes)) == number).select("piece", "ids")
+        sent = context.broadcast([(r["piece"], bytes(r["terms"])) for r in asked.mapInPandas(rarest, "piece long, terms binary").collect()])
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            def found(numbers: list[int], held: list[Piece]) -> pd.DataFrame:
+                index, at, out = Index(held, corpus), {n: i for i, n in enumerate(numbers)}, []
+                for piece, terms in sent.value:
+                    scores = index.scores(ids_of(terms))
+                    if piece in at:
+                        scores[at[piece]] = 0
+                    best = int(scores.argmax())
+                    if scores[best] > 0:
+                        out.append((piece, numbers[best], float(scores[best])))
+                return pd.DataFrame(out, columns=["a", "b", "score"])
+
+            numbers, held = [], []
+            for batch in batches:
+                for piece, ids in zip(batch["piece"], batch["ids"]):
+                    numbers.append(int(piece))
+                    held.append(Piece(None, 0, ids_of(ids), 0))
+                    if len(held) == INDEX_DOCS:
+                        yield found(numbers, held)
+                        numbers, held = [], []
+            if held:
+                yield found(numbers, held)
+
+        return rest.select("piece", "ids").coalesce(max(1, tasks)).mapInPandas(search, "a long, b long, score double")
+
+    every = matches(0)
+    for number in range(1, passes):
+        every = every.union(matches(number))
+    best = every.groupBy("a").agg(F.max(F.struct("score", (-F.col("b")).alias("b"))).alias("best"))
+    return best.select("a", (-F.col("best.b")).alias("b"))
+
+
 def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Pieces of all documents (doc_id, text) with their place in a sequence.
 
     Each document is its token ids and ``end_id``; a NULL or empty text is
     ``end_id`` alone.  Every id lies in exactly one piece.  Returns doc_id,
     start, length, ids_crc32, doc_tokens, sequence_id and offset.  Only the last
-    sequence of an input partition can be shorter than ``window``.
-    Repeated rows are packed as documents of their own.
+    sequence of a task can be shorter than ``window``.  Repeated rows are packed
+    as documents of their own.  The pieces are stored in the shared folder, so
+    that texts are tokenized once.
     """
+    spark = docs.sparkSession
+    folder = f"{shared_folder(spark)}/pieces-{uuid.uuid4().hex}"
+    cut(docs, tokenizer_file, window, end_id).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    rest = pieces.where("ids is not null")
+    corpus, number = statistics(rest)
+    whole = pieces.where("ids is null").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("piece") * 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    if not number:
+        return whole
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_tokenizer(tokenizer_file).encode
-        sequence_id = TaskContext.get().partitionId() << 40
+        sequence_id = (TaskContext.get().partitionId() << 41) + 1  # whole windows have the even numbers
         waiting: list[Piece] = []
+        last = None
 
         def rows(sequences: list[list[Piece]]) -> pd.DataFrame:
             nonlocal sequence_id
@@ -144,23 +281,22 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int
                 for p in sequence:
                     out.append((p.doc_id, p.start, len(p.ids), crc32(p.ids.tobytes()), p.doc_tokens, sequence_id, offset))
                     offset += len(p.ids)
-                sequence_id += 1
+                sequence_id += 2
             table = pd.DataFrame(out, columns=[c.split()[0] for c in PIECES.split(", ")], dtype=object)
             return table.astype({c: "int64" for c in table.columns[1:]}).astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for begin in range(0, len(batch), BLOCK_DOCS):
-                part = batch.iloc[begin : begin + BLOCK_DOCS]
-                full = []
-                for doc_id, ids in zip(part["doc_id"], encode([t or "" for t in part["text"]], end_id)):
-                    doc_id = None if pd.isna(doc_id) else int(doc_id)
-                    whole = len(ids) - len(ids) % window
-                    full += [[Piece(doc_id, at, ids[at : at + window], len(ids))] for at in range(0, whole, window)]
-                    if whole < len(ids):
-                        waiting.append(Piece(doc_id, whole, ids[whole:], len(ids)))
-                sequences, waiting = pack_block(waiting, window) if waiting else ([], [])
-                yield rows(full + sequences)
+            for group, doc_id, start, ids, doc_tokens in batch.itertuples(index=False):
+                if len(waiting) >= (BLOCK_DOCS if group != last else 4 * BLOCK_DOCS):
+                    sequences, waiting = pack_block(waiting, window, corpus)
+                    yield rows(sequences)
+                last = group
+                waiting.append(Piece(None if pd.isna(doc_id) else int(doc_id), start, ids_of(ids), doc_tokens))
         if waiting:
-            yield rows([waiting])
+            sequences, waiting = pack_block(waiting, window, corpus)
+            yield rows(sequences + [waiting] * bool(waiting))
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+    groups = components(best_matches(rest, corpus, number)).select(F.col("node").alias("piece"), "root")
+    together = rest.join(groups, "piece", "left").withColumn("root", F.coalesce("root", "piece"))
+    near = together.repartitionByRange("root", "piece").sortWithinPartitions("root", "piece")
+    return whole.union(near.select("root", "doc_id", "start", "ids", "doc_tokens").mapInPandas(run, PIECES))

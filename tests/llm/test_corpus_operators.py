@@ -155,6 +155,19 @@ def test_packed_pieces_give_back_every_document(odd_documents, odd_texts, no_doc
     assert packing.pack(no_documents, file).count() == 0
 
 
+def test_related_documents_meet_from_anywhere_in_the_corpus(spark, tokenizers):
+    """Invented texts: each shares its names with one other only, 1,500 rows away."""
+    pick = random.Random(6)
+    common = ["river", "stone", "window", "paper", "garden", "winter", "music", "letter"]
+    names = [" ".join("".join(pick.choice("bcdfgklmnprst") + pick.choice("aeiou") for _ in range(4)) for _ in range(12)) for _ in range(1500)]
+    rows = [(i, names[i % 1500] + " " + " ".join(pick.choices(common, k=10))) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    places = defaultdict(set)
+    for r in packing.pack(docs, f"{tokenizers}/word_bpe_49k.json", window=256).collect():
+        places[r.doc_id].add(r.sequence_id)
+    assert sum(bool(places[i] & places[i + 1500]) for i in range(1500)) > 0.8 * 1500
+
+
 def test_index_ranks_by_bm25():
     pieces = [packing.Piece(i, 0, np.array(x), len(x)) for i, x in enumerate(([1, 2, 3], [1, 9, 9, 9], [2, 3, 3], [7, 8]))]
     assert packing.Index(pieces).ranked(0).tolist()[:3] == [0, 2, 1]
