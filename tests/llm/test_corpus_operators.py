@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from calltrace.llm import components, language_id, packing, sharding, simhash, vector_search, weak_labels
 
 
@@ -59,6 +60,13 @@ def test_near_duplicates_share_a_group(odd_documents, no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, odd_texts):
+    one, other = odd_texts[6], odd_texts[9]
+    rows = [(1, one), (1, one), (None, one), (None, one), (2, other), (2, one)]
+    left = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in left) == sorted([one, other])
+
+
 def test_top_k_equals_all_scores(spark):
     pick = np.random.default_rng(3)
     vectors = [(i, v.tolist()) for i, v in enumerate(pick.integers(-9, 9, (700, 12)))]
