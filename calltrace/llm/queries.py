@@ -6,16 +6,19 @@ Tokenizer files are read from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltrace.llm import language_id, packing, quality_rules, secret_scan, segmentation, sharding, simhash, token_counts, vector_search, weak_labels
+from calltrace.llm import byte_pairs, language_id, packing, quality_rules, ranked_search, secret_scan, segmentation, sharding, simhash, token_counts, vector_search, weak_labels
+from calltrace.llm.components import shared_folder
 
 TOKEN_LIMIT = 4096
 SHARDS = 16
 NEIGHBOURS = 20
 SEGMENTATIONS = 4
+MATCHES = 10
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,3 +108,53 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences."""
     return packing.pack(table(spark, root, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def document_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    model = tokenizer("byte_bpe_50k.json")
+    encoded = table(spark, root, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), model).alias("ids"))
+    both = encoded.withColumn("decoded", byte_pairs.decoded(F.col("ids"), model))
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that share most with each benchmark item, to judge how far the corpus gives it away."""
+    index = ranked_search.build_index(table(spark, root, "documents"), f"{shared_folder(spark)}/index-{uuid.uuid4().hex}")
+    items = table(spark, root, "benchmark").select(F.col("item_id").cast("long").alias("query"), "text")
+    return ranked_search.search(index, items, MATCHES).withColumnRenamed("query", "item_id")
+
+
+# The same matches by scoring every document that shares a term with an item (DuckDB).
+BENCHMARK_MATCHES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
+), terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM split
+), frequency AS (
+    SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), length AS (
+    SELECT doc_id, sum(tf)::BIGINT AS words FROM frequency GROUP BY ALL
+), corpus AS (
+    SELECT count(*) AS documents, sum(words)::BIGINT AS words FROM length
+), weight AS (
+    SELECT term, floor(1000 * ln((2 * any_value(documents) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM frequency, corpus GROUP BY term
+), scored AS (
+    SELECT item_id, doc_id, sum(weight * ((1000000000 * tf)
+        // (1000 * tf + 8 * (10 + (90 * length.words * corpus.documents) // corpus.words))))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE item_id IS NOT NULL)
+    JOIN frequency USING (term) JOIN length USING (doc_id) JOIN weight USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
