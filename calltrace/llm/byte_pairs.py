@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,7 +31,7 @@ WORD = regex.compile(
 WORD_BORDER = regex.compile(rf"(?<=\P{{White_Space}})(?={SPACE})")
 
 BLOCK_CHARS = 1 << 20  # text whose words are in memory at once
-MAX_KNOWN_CHARS = 1 << 25  # a worker forgets its words beyond this size
+MAX_KNOWN_CHARS = 1 << 22  # a worker forgets its words beyond this size
 NEVER = np.iinfo(np.int64).max
 
 
@@ -72,8 +73,11 @@ class BytePairs:
         reached = self.stay_apart(self.left[built], self.right[built], self.rank[built])
         lost = set(built[~reached].tolist()) | set(special.values())
         self.token = {spelling: i for i, spelling in self.spelling.items() if i not in lost}
-        self.longest = max(map(len, self.token))
-        self.words: dict[str, tuple[int, ...]] = {}
+        # Longest entry for each beginning of two bytes, so that few lengths have to be tried.
+        self.longest: dict[bytes, int] = {}
+        for spelling in self.token:
+            self.longest[spelling[:2]] = max(len(spelling), self.longest.get(spelling[:2], 1))
+        self.words: dict[str, bytes] = {}  # each word's ids as 32-bit numbers
         self.known_chars = 0
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = NEVER) -> np.ndarray:
@@ -105,7 +109,7 @@ class BytePairs:
     def longest_matches(self, word: bytes) -> list[int]:
         tokens, at = [], 0
         while at < len(word):
-            end = min(len(word), at + self.longest)
+            end = at + self.longest.get(word[at : at + 2], 1)
             while (token := self.token.get(word[at:end])) is None:
                 end -= 1
             tokens.append(token)
@@ -147,7 +151,7 @@ class BytePairs:
         apart = self.stay_apart(tokens[inside], tokens[inside + 1])
         for i in np.unique(owner[inside[~apart]]).tolist():
             guesses[i] = self.merged(spelled[i])
-        self.words.update(zip(words, map(tuple, guesses)))
+        self.words.update(zip(words, [array("i", ids).tobytes() for ids in guesses]))
         self.known_chars += sum(map(len, spelled))
 
     def pieces(self, text: str) -> Iterator[str]:
@@ -167,10 +171,10 @@ class BytePairs:
     def encode_block(self, pieces: list[str]) -> list[np.ndarray]:
         if self.known_chars > MAX_KNOWN_CHARS:
             self.words, self.known_chars = {}, 0
-        self.words.update({token: (i,) for token, i in self.special.items()})
+        self.words.update({token: array("i", [i]).tobytes() for token, i in self.special.items()})
         split = [[piece] if piece in self.special else WORD.findall(piece) for piece in pieces]
         self.learn(list(set(chain.from_iterable(split)).difference(self.words)))
-        return [np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), dtype="int32") for words in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="int32") for words in split]
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Token ids of each text."""

@@ -3,12 +3,13 @@
 Two words one letter apart share at least one of any two disjoint bigrams.  So
 each word gets two disjoint *pivots*, the rarest that it has.  They are looked
 up among the rarest bigrams of other words, in the few places and word lengths
-that one edit allows, and each match is verified.
+that one edit allows, beside the letters that it spares at both ends.  Each match
+is verified, letter counts first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltrace.llm.components import stored
@@ -17,8 +18,9 @@ MIN_LETTERS, MIN_COUNT = 7, 2
 DOMINANCE = 10  # how many times as common as a variant its form is
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX_GRAMS = 3  # bigrams that one edit can destroy, and one more
-# Where a bigram can be after one edit: shift of its place, change of the word's length.
-SHIFTS = [(0, -1), (0, 0), (0, 1), (-1, -1), (1, 1)]
+# Where a bigram can be after one edit: shift of its place, change of the word's length,
+# and which of the four splits in ``spared`` can hold, as (first, number).
+SHIFTS = [(0, 0, 1, 4), (0, -1, 2, 3), (0, 1, 2, 3), (-1, -1, 1, 3), (1, 1, 1, 3)]
 
 
 def long_words(text: Column) -> Column:
@@ -39,7 +41,7 @@ def pivots(grams: Column) -> Column:
     One pass in order of place: the cheapest pair that ends at a bigram takes
     the cheapest earlier one that does not overlap it.
     """
-    gram = "struct<held:bigint,gram:string,at:int>"
+    gram = "struct<held:bigint,gram:int,at:int>"
     none = F.lit(None)
     start = F.struct(
         none.cast(gram).alias("far"), none.cast(gram).alias("last"), none.cast(f"struct<cost:bigint,a:{gram},b:{gram}>").alias("pair")
@@ -55,33 +57,56 @@ def pivots(grams: Column) -> Column:
     return F.aggregate(in_place, start, step, lambda state: F.array(state["pair"]["a"], state["pair"]["b"]))
 
 
+def spared(letters: Column) -> Column:
+    """What one edit can leave of a word at both ends, next to a partner of so many letters.
+
+    The equal letters at the start and at the end are all but one of the
+    partner's, so one of four splits of them holds whatever the edit.
+    """
+    half = F.floor(letters / 2)
+    splits = [(F.lit(0), letters - 1), (F.lit(1), letters - half), (half, F.lit(1)), (letters - 1, F.lit(0))]
+    return F.array(*[F.concat(F.substring("word", F.lit(1), a.cast("int")), F.lit("*"), F.right("word", b.cast("int"))) for a, b in splits])
+
+
+def letter_parities(word: Column) -> Column:
+    """One bit per letter, set if the word has it an odd number of times; one edit changes at most two bits."""
+
+    def flip(bits: Column, letter: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64))
+
+    return F.aggregate(F.split(word, ""), F.lit(0).cast("long"), flip)
+
+
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """All pairs of words that differ by one inserted, deleted or replaced letter, as (word, n, near, near_n), both ways."""
     places = F.sequence(F.lit(0), F.char_length("word") - 2)
-    grams = vocabulary.select("word", "n", F.explode(places).alias("at")).withColumn("gram", F.substring("word", F.col("at") + 1, F.lit(2)))
-    held = grams.groupBy("gram").agg(F.count("*").alias("held"))
-    ordered = grams.join(held, "gram").groupBy("word", "n").agg(F.array_sort(F.collect_list(F.struct("held", "gram", "at"))).alias("grams"))
-    ordered = ordered.withColumn("last", F.struct(*[F.col("grams")[PREFIX_GRAMS - 1][c].alias(c) for c in ("held", "gram")]))
-    # A bigram as rare as the last one of the prefix counts wherever it is in the word.
-    prefix = F.filter("grams", lambda g: F.struct(g["held"], g["gram"]) <= F.col("last"))
-    words = ordered.select("word", "n", "last", F.char_length("word").alias("letters"), prefix.alias("prefix"))
+    grams = vocabulary.select("word", "n", F.explode(places).alias("at")).withColumn("pair", F.substring("word", F.col("at") + 1, F.lit(2)))
+    # Bigrams are numbered from the rarest on.  There are few, as words hold Latin letters only.
+    held = grams.groupBy("pair").agg(F.count("*").alias("held")).withColumn("gram", F.row_number().over(Window.orderBy("held", "pair")))
+    ordered = grams.join(held, "pair").groupBy("word", "n").agg(F.array_sort(F.collect_list(F.struct("gram", "held", "at"))).alias("grams"))
+    ordered = ordered.withColumn("last", F.col("grams")[PREFIX_GRAMS - 1]["gram"])
+    # A bigram equal to the last one of the prefix counts wherever it is in the word.
+    prefix = F.transform(F.filter("grams", lambda g: g["gram"] <= F.col("last")), lambda g: F.struct(g["held"], g["gram"], g["at"]))
+    words = ordered.select("word", "n", "last", F.char_length("word").alias("letters"), letter_parities(F.col("word")).alias("bits"), prefix.alias("prefix"))
 
     # Of two near words, a pivot of the one whose prefix ends first lies in the prefix of the other.
-    moved = F.array(*[F.struct(F.lit(at).alias("at"), F.lit(letters).alias("letters")) for at, letters in SHIFTS])
-    looked_up = words.select("word", "n", "last", "letters", F.explode(pivots(F.col("prefix"))).alias("pivot"), moved.alias("moves"))
-    looked_up = looked_up.select("*", F.explode("moves").alias("move")).select(
-        F.col("pivot.gram").alias("gram"),
-        (F.col("pivot.at") + F.col("move.at")).alias("at"),
-        (F.col("letters") + F.col("move.letters")).alias("letters"),
-        "word",
-        "n",
-        "last",
+    moves = F.array(*[F.struct(*[F.lit(x).alias(c) for c, x in zip(("at", "letters", "first", "splits"), shift)]) for shift in SHIFTS])
+    moved = words.select("*", F.explode(pivots(F.col("prefix"))).alias("pivot")).select("*", F.explode(moves).alias("move"))
+    letters = F.col("letters") + F.col("move.letters")
+    looked_up = moved.select(
+        F.col("pivot.gram"), (F.col("pivot.at") + F.col("move.at")).alias("at"), letters.alias("letters"),
+        F.explode(F.slice(spared(letters), F.col("move.first"), F.col("move.splits"))).alias("rest"), "word", "n", "last", "bits",
+    )
+    indexed = words.select("*", F.explode("prefix").alias("entry")).select(
+        "entry.gram", "entry.at", "letters", F.explode(spared(F.col("letters"))).alias("rest"),
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), F.col("bits").alias("near_bits"),
     )
-    indexed = words.select(F.explode("prefix").alias("entry"), "letters", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
-    indexed = indexed.select("entry.gram", "entry.at", "letters", "near", "near_n", "near_last")
-    met = looked_up.join(indexed, ["gram", "at", "letters"]).where("last <= near_last")
-    pairs = met.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
-    return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
+    # Spark would guess the size of either side from the words, before they multiply, and might send it to every task.
+    met = looked_up.join(indexed.hint("merge"), ["gram", "at", "letters", "rest"]).where("last <= near_last AND bit_count(bits ^ near_bits) <= 2")
+    near = F.struct("word", "n", "near", "near_n")
+    other_way = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    pairs = met.where(F.levenshtein("word", "near", 1) == 1).select(F.explode(F.array(near, other_way)).alias("pair"))
+    return pairs.select("pair.*").distinct()
 
 
 def spelling_forms(words: DataFrame) -> DataFrame:
