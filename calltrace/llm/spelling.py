@@ -4,7 +4,7 @@ Two words one letter apart share at least one of any two disjoint bigrams.  So
 each word gets two disjoint *pivots*, the rarest that it has.  They are looked
 up among the rarest bigrams of other words, in the few places and word lengths
 that one edit allows, beside the letters that it spares at both ends.  Each match
-is verified, letter counts first.
+is verified.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ MIN_LETTERS, MIN_COUNT = 7, 2
 DOMINANCE = 10  # how many times as common as a variant its form is
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX_GRAMS = 3  # bigrams that one edit can destroy, and one more
-# Where a bigram can be after one edit: shift of its place, change of the word's length,
-# and which of the four splits in ``spared`` can hold, as (first, number).
-SHIFTS = [(0, 0, 1, 4), (0, -1, 2, 3), (0, 1, 2, 3), (-1, -1, 1, 3), (1, 1, 1, 3)]
 
 
 def long_words(text: Column) -> Column:
@@ -57,24 +54,49 @@ def pivots(grams: Column) -> Column:
     return F.aggregate(in_place, start, step, lambda state: F.array(state["pair"]["a"], state["pair"]["b"]))
 
 
-def spared(letters: Column) -> Column:
-    """What one edit can leave of a word at both ends, next to a partner of so many letters.
+def split_of(at: Column, letters: Column) -> Column:
+    """Number of the split in ``spared`` that an edit after ``at`` letters leaves as it is."""
+    return F.when(at <= 0, 0).when(at < F.floor(letters / 2), 1).when(at < letters - 1, 2).otherwise(3)
+
+
+def spared(split: Column, letters: Column) -> Column:
+    """Letters at both ends of a word that one edit can leave as they are, beside a partner of so many letters.
 
     The equal letters at the start and at the end are all but one of the
     partner's, so one of four splits of them holds whatever the edit.
     """
     half = F.floor(letters / 2)
-    splits = [(F.lit(0), letters - 1), (F.lit(1), letters - half), (half, F.lit(1)), (letters - 1, F.lit(0))]
-    return F.array(*[F.concat(F.substring("word", F.lit(1), a.cast("int")), F.lit("*"), F.right("word", b.cast("int"))) for a, b in splits])
-
+    front = F.when(split == 0, 0).when(split == 1, 1).when(split == 2, half).otherwise(letters - 1)
+    back = F.when(split == 0, letters - 1).when(split == 1, letters - half).when(split == 2, 1).otherwise(0)
+    return F.concat(F.substring("word", F.lit(1), front.cast("int")), F.lit("*"), F.right("word", back.cast("int")))
 
-def letter_parities(word: Column) -> Column:
-    """One bit per letter, set if the word has it an odd number of times; one edit changes at most two bits."""
 
-    def flip(bits: Column, letter: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64))
+def lookups() -> Column:
+    """Where partners of a word with pivots a and b hold one of them, for each kind of edit.
 
-    return F.aggregate(F.split(word, ""), F.lit(0).cast("long"), flip)
+    Pivot b finds all partners but those whose edit breaks it, and pivot a
+    finds these.  ``first`` and ``last`` bound the letters before the edit.
+    """
+    a, b, letters = F.col("pivots")[0], F.col("pivots")[1], F.col("letters")
+    start, behind = b["at"], b["at"] + 2
+    kinds = [  # pivot, shift of its place, change of the length, letters before the edit
+        (b, 0, 0, F.lit(0), start - 1),
+        (b, 0, 0, behind, letters - 1),
+        (b, 0, -1, behind, letters - 1),
+        (b, 0, 1, behind, letters),
+        (b, -1, -1, F.lit(0), start - 1),
+        (b, 1, 1, F.lit(0), start),
+        (a, 0, 0, start, start + 1),
+        (a, 0, -1, start, start + 1),
+        (a, 0, 1, start + 1, start + 1),
+    ]
+    rows = [
+        F.struct(
+            pivot["gram"].alias("gram"), (pivot["at"] + shift).alias("at"), (letters + change).alias("letters"), first.alias("first"), last.alias("last")
+        )
+        for pivot, shift, change, first, last in kinds
+    ]
+    return F.filter(F.array(*rows), lambda row: row["first"] <= row["last"])
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -87,22 +109,18 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     ordered = ordered.withColumn("last", F.col("grams")[PREFIX_GRAMS - 1]["gram"])
     # A bigram equal to the last one of the prefix counts wherever it is in the word.
     prefix = F.transform(F.filter("grams", lambda g: g["gram"] <= F.col("last")), lambda g: F.struct(g["held"], g["gram"], g["at"]))
-    words = ordered.select("word", "n", "last", F.char_length("word").alias("letters"), letter_parities(F.col("word")).alias("bits"), prefix.alias("prefix"))
+    words = ordered.select("word", "n", F.col("last").alias("end"), F.char_length("word").alias("letters"), prefix.alias("prefix"))
 
     # Of two near words, a pivot of the one whose prefix ends first lies in the prefix of the other.
-    moves = F.array(*[F.struct(*[F.lit(x).alias(c) for c, x in zip(("at", "letters", "first", "splits"), shift)]) for shift in SHIFTS])
-    moved = words.select("*", F.explode(pivots(F.col("prefix"))).alias("pivot")).select("*", F.explode(moves).alias("move"))
-    letters = F.col("letters") + F.col("move.letters")
-    looked_up = moved.select(
-        F.col("pivot.gram"), (F.col("pivot.at") + F.col("move.at")).alias("at"), letters.alias("letters"),
-        F.explode(F.slice(spared(letters), F.col("move.first"), F.col("move.splits"))).alias("rest"), "word", "n", "last", "bits",
-    )
-    indexed = words.select("*", F.explode("prefix").alias("entry")).select(
-        "entry.gram", "entry.at", "letters", F.explode(spared(F.col("letters"))).alias("rest"),
-        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), F.col("bits").alias("near_bits"),
-    )
+    # Place, length and spared letters become one number; words that share it by chance fail the last check.
+    place = F.xxhash64("gram", "at", "letters", spared(F.col("split"), F.col("letters"))).alias("place")
+    looked_up = words.withColumn("pivots", pivots(F.col("prefix"))).select("word", "n", "end", F.explode(lookups()).alias("found")).select("word", "n", "end", "found.*")
+    splits = F.sequence(split_of(F.col("first"), F.col("letters")), split_of(F.col("last"), F.col("letters")))
+    looked_up = looked_up.select("*", F.explode(splits).alias("split")).select(place, "word", "n", "end")
+    indexed = words.select("*", F.explode("prefix").alias("entry")).select("*", "entry.gram", "entry.at", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("split"))
+    indexed = indexed.select(place, F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("end").alias("near_end"))
     # Spark would guess the size of either side from the words, before they multiply, and might send it to every task.
-    met = looked_up.join(indexed.hint("merge"), ["gram", "at", "letters", "rest"]).where("last <= near_last AND bit_count(bits ^ near_bits) <= 2")
+    met = looked_up.join(indexed.hint("merge"), "place").where("end <= near_end")
     near = F.struct("word", "n", "near", "near_n")
     other_way = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     pairs = met.where(F.levenshtein("word", "near", 1) == 1).select(F.explode(F.array(near, other_way)).alias("pair"))
