@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -30,9 +31,12 @@ WORD = regex.compile(
 )
 WORD_BORDER = regex.compile(rf"(?<=\P{{White_Space}})(?={SPACE})")
 
-BLOCK_CHARS = 1 << 20  # text whose words are in memory at once
+BLOCK_CHARS = 1 << 18  # text whose words are in memory at once
 MAX_KNOWN_CHARS = 1 << 22  # a worker forgets its words beyond this size
 NEVER = np.iinfo(np.int64).max
+NO_MERGE = (NEVER, 0)
+LONG_WORD = 50  # bytes from which on a queue of merges pays
+WORD_END = "\u0100"
 
 
 def byte_letters() -> dict[str, int]:
@@ -73,10 +77,10 @@ class BytePairs:
         reached = self.stay_apart(self.left[built], self.right[built], self.rank[built])
         lost = set(built[~reached].tolist()) | set(special.values())
         self.token = {spelling: i for i, spelling in self.spelling.items() if i not in lost}
-        # Longest entry for each beginning of two bytes, so that few lengths have to be tried.
-        self.longest: dict[bytes, int] = {}
-        for spelling in self.token:
-            self.longest[spelling[:2]] = max(len(spelling), self.longest.get(spelling[:2], 1))
+        self.matcher = ahocorasick.Automaton()
+        for spelling, i in self.token.items():
+            self.matcher.add_word(spelling.decode("latin-1"), i)
+        self.matcher.make_automaton()
         self.words: dict[str, bytes] = {}  # each word's ids as 32-bit numbers
         self.known_chars = 0
 
@@ -106,20 +110,25 @@ class BytePairs:
             until = until[more] if isinstance(until, np.ndarray) else until
         return apart
 
-    def longest_matches(self, word: bytes) -> list[int]:
-        tokens, at = [], 0
-        while at < len(word):
-            end = at + self.longest.get(word[at : at + 2], 1)
-            while (token := self.token.get(word[at:end])) is None:
-                end -= 1
-            tokens.append(token)
-            at = end
-        return tokens
-
     def merged(self, word: bytes) -> list[int]:
         """Tokens by the merge rules themselves: always the earliest merge, of equal ones the leftmost."""
         tokens = [self.token[word[i : i + 1]] for i in range(len(word))]
-        after, before = [*range(1, len(word)), -1], [-1, *range(len(word) - 1)]
+        if len(word) > LONG_WORD:
+            return self.merged_in_queue(tokens)
+        merges = [self.merges.get(pair, NO_MERGE) for pair in zip(tokens, tokens[1:])]
+        while merges and (first := min(merges)) is not NO_MERGE:
+            at, token = merges.index(first), first[1]
+            tokens[at : at + 2] = [token]
+            del merges[at]
+            if at:
+                merges[at - 1] = self.merges.get((tokens[at - 1], token), NO_MERGE)
+            if at < len(merges):
+                merges[at] = self.merges.get((token, tokens[at + 1]), NO_MERGE)
+        return tokens
+
+    def merged_in_queue(self, tokens: list[int]) -> list[int]:
+        """The same for a long word, with its possible merges in a queue."""
+        after, before = [*range(1, len(tokens)), -1], [-1, *range(len(tokens) - 1)]
         open_merges: list[tuple[int, int, int, int]] = []
 
         def offer(i: int, j: int) -> None:
@@ -141,17 +150,22 @@ class BytePairs:
             offer(i, after[i])
         return [token for token in tokens if token >= 0]
 
-    def learn(self, words: Iterable[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Encode words not seen before."""
+        if not words:
+            return
         spelled = [word.encode() for word in words]
-        guesses = [self.longest_matches(word) for word in spelled]
-        tokens = np.fromiter(chain.from_iterable(guesses), dtype="int64")
-        owner = np.repeat(np.arange(len(guesses)), [len(g) for g in guesses])
-        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        # One search over all words, which a letter that stands for no byte sets apart.
+        matches = list(self.matcher.iter_long(WORD_END.join([word.decode("latin-1") for word in spelled])))
+        end, tokens = np.array(matches, dtype="int64").T
+        border = np.searchsorted(end, np.cumsum([len(word) + 1 for word in spelled]) - 1)
+        inside = np.setdiff1d(np.arange(len(tokens) - 1), border - 1)
         apart = self.stay_apart(tokens[inside], tokens[inside + 1])
-        for i in np.unique(owner[inside[~apart]]).tolist():
-            guesses[i] = self.merged(spelled[i])
-        self.words.update(zip(words, [array("i", ids).tobytes() for ids in guesses]))
+        ids, border = tokens.astype("int32").tobytes(), [0, *border.tolist()]
+        guesses = [ids[4 * a : 4 * b] for a, b in zip(border, border[1:])]
+        for i in np.unique(np.searchsorted(border, inside[~apart], side="right") - 1).tolist():
+            guesses[i] = array("i", self.merged(spelled[i])).tobytes()
+        self.words.update(zip(words, guesses))
         self.known_chars += sum(map(len, spelled))
 
     def pieces(self, text: str) -> Iterator[str]:
@@ -238,3 +252,19 @@ def decoded(ids: Column, tokenizer_file: str) -> Column:
             yield pd.Series([None if ids is None else tokenizer.decode(ids.tolist()) for ids in rows], index=rows.index, dtype=object)
 
     return decode(ids)
+
+
+def round_trip(text: Column, tokenizer_file: str) -> Column:
+    """Token ids of each whole text and the text that they decode to, as a struct of ids and text.
+
+    Equals ``encoded`` and ``decoded`` of it, in one pass.
+    """
+
+    @F.pandas_udf("ids array<int>, text string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = byte_pairs(tokenizer_file)
+        for texts in batches:
+            ids = tokenizer.encode(texts)
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [tokenizer.decode(row.tolist()) for row in ids]})
+
+    return there_and_back(text)

@@ -112,14 +112,12 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    model = tokenizer("byte_bpe_50k.json")
-    encoded = table(spark, root, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), model).alias("ids"))
-    both = encoded.withColumn("decoded", byte_pairs.decoded(F.col("ids"), model))
-    return both.select(
+    passed = byte_pairs.round_trip(F.col("text"), tokenizer("byte_bpe_50k.json"))
+    return table(spark, root, "documents").select("doc_id", passed.alias("passed")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("passed.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("passed.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("passed.text", 256).alias("decoded_sha256"),
     )
 
 

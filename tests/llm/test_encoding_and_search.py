@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 from math import floor, log
 
 import duckdb
@@ -28,6 +29,8 @@ def test_encoding_equals_the_tokenizer_and_decodes_back(odd_documents, odd_texts
     assert len(rows) == len(odd_texts) + 1
     assert {r.doc_id: r.ids for r in rows} == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(odd_texts)}
     assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(odd_texts)}
+    passed = odd_documents.select(byte_pairs.round_trip(F.col("text"), tokenizer_file).alias("both")).select("both.*")
+    assert sorted(map(tuple, passed.collect())) == sorted((r.ids, r.text) for r in rows)
     assert no_documents.select(byte_pairs.encoded(F.col("text"), tokenizer_file)).count() == 0
 
 
@@ -42,6 +45,16 @@ def test_encoding_of_mixed_texts_in_blocks_of_any_size(tokenizer_file, monkeypat
         assert [ids.tolist() for ids in own.encode(texts)] == expected
 
 
+def test_document_encodings_digest_ids_and_text(spark, data_root, tokenizer_file):
+    library = Tokenizer.from_file(tokenizer_file)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    expected = set()
+    for doc_id, text in texts.items():
+        ids = library.encode(text, add_special_tokens=False).ids
+        expected.add((doc_id, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()))
+    assert set(map(tuple, queries.document_encodings(spark, f"{data_root}/sf0.001").collect())) == expected
+
+
 def test_ids_that_form_no_character_decode_like_the_tokenizer(tokenizer_file):
     library, own, pick = Tokenizer.from_file(tokenizer_file), byte_pairs.BytePairs(tokenizer_file), random.Random(4)
     for _ in range(500):
