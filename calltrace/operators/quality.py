@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltrace.functions import columns as C
-from calltrace.operators import ordered as O
 
 LINE_COLUMNS = ["log_day", "file_name", "line_no", "vehicle_id", "function", "event", "timestamp"]
 
@@ -148,54 +147,3 @@ def approx_hot_functions(
         F.col("t.item").alias("function"),
         F.least(F.col("t.count"), F.col("n")).cast("bigint").alias("approx_lines"),
     )
-
-
-def vehicle_sessions(
-    events: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = O.DEFAULT_CHUNK_SECONDS
-) -> DataFrame:
-    """Sessions of each vehicle's valid lines, split at gaps longer than ``gap_seconds``.
-
-    Each line learns the previous line's time through a chunked lag; a line
-    after a long gap opens a session.  Lines then fold into partial sessions
-    per time chunk, a partial that continues an earlier chunk takes that
-    chunk's open session, and the partials merge into whole sessions.
-    """
-    valid = events.where(F.col("reject_reason").isNull()).select(
-        "vehicle_id", "function_name", "event", "ts_us"
-    )
-    keys = ["vehicle_id"]
-    with_prev = O.neighbour_values(
-        valid, keys, order=["ts_us"], value="ts_us", prev_out="prev_us", chunk_seconds=chunk_seconds
-    )
-    gap = F.lit(int(gap_seconds) * 1_000_000)
-    opens = F.col("prev_us").isNull() | ((F.col("ts_us") - F.col("prev_us")) > gap)
-    w = Window.partitionBy(O.GROUP).orderBy("ts_us").rowsBetween(Window.unboundedPreceding, 0)
-    local = with_prev.withColumn("_local_start", F.max(F.when(opens, F.col("ts_us"))).over(w))
-    partial = local.groupBy("vehicle_id", O.CHUNK, "_local_start").agg(
-        F.min("ts_us").alias("_first"),
-        F.max("ts_us").alias("_last"),
-        F.count(F.lit(1)).alias("lines"),
-        F.collect_set("function_name").alias("_functions"),
-        F.count_if(C.is_start("event")).alias("starts"),
-    )
-    carry = Window.partitionBy("vehicle_id").orderBy(
-        O.CHUNK, F.col("_local_start").asc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, 0)
-    resolved = partial.withColumn(
-        "_session", F.last("_local_start", ignorenulls=True).over(carry)
-    )
-    merged = resolved.groupBy("vehicle_id", "_session").agg(
-        F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"),
-        F.sum("lines").alias("lines"),
-        F.array_distinct(F.flatten(F.collect_list("_functions"))).alias("_functions"),
-        F.sum("starts").alias("starts"),
-    )
-    return merged.select(
-        "vehicle_id",
-        C.micros_to_timestamp("_first").alias("session_start"),
-        C.micros_to_timestamp("_last").alias("session_end"),
-        F.col("lines").cast("bigint").alias("lines"),
-        F.size("_functions").cast("bigint").alias("functions"),
-        F.col("starts").cast("bigint").alias("starts"),
-    )

@@ -484,3 +484,35 @@ def reconcile_calls(left: DataFrame, right: DataFrame) -> DataFrame:
         "only_processed",
         ((F.col("only_export") == 0) & (F.col("only_processed") == 0)).alias("in_sync"),
     )
+
+
+def duration_shift(calls: DataFrame, split: str, chunk_seconds: int = 1) -> DataFrame:
+    """How far each function's durations moved between the days before ``split`` and the others.
+
+    ``shift`` is the greatest difference between the shares of old and new calls
+    that take at most some duration: 0 for equal distributions, 1 if they don't
+    overlap.  Calls are first counted per function and duration.  Both running
+    counts are then taken over these rows in order, chunk by chunk, so a hot
+    function costs time but no memory.  Calls without an end don't count; the
+    values of a period without calls are NULL.
+    """
+    old = F.col("log_date") < F.lit(split).cast("date")
+    counts = calls.where(F.col(DUR).isNotNull()).groupBy("function_name", DUR).agg(
+        F.count_if(old).alias("old"), F.count_if(~old).alias("new")
+    )
+    counts = counts.withColumn("_us", (F.col(DUR) * F.lit(1_000_000)).cast("bigint"))
+    staged = O.spread(counts, ["function_name"], chunk_seconds, "_us")
+    before = O.carry_rows(staged, ["function_name"], totals={"old_before": "old", "new_before": "new"})
+    here = Window.partitionBy(O.GROUP).orderBy("_us")
+    totals = counts.groupBy("function_name").agg(F.sum("old").alias("old_calls"), F.sum("new").alias("new_calls"))
+    running = staged.join(before, O.GROUP).join(totals, "function_name").select(
+        "function_name", DUR, "old_calls", "new_calls", *[(F.col(f"{c}_before") + F.sum(c).over(here)).alias(c) for c in ("old", "new")]
+    )
+
+    def median(period: str) -> Column:
+        return F.min(F.when((F.col(f"{period}_calls") > 0) & (2 * F.col(period) >= F.col(f"{period}_calls")), F.col(DUR)))
+
+    apart = F.try_divide("old", "old_calls") - F.try_divide("new", "new_calls")
+    return running.groupBy("function_name", "old_calls", "new_calls").agg(
+        median("old").alias("old_p50"), median("new").alias("new_p50"), F.max(F.abs(apart)).alias("shift")
+    )

@@ -125,3 +125,8 @@ def reconcile_exports(spark: SparkSession, root: str) -> DataFrame:
     parsed = tables.parse_exports(read_table(spark, root, "call_exports"))
     good = parsed.where(F.col("reject_reason").isNull())
     return reports.reconcile_calls(good, processed(spark, root))
+
+
+def duration_shift(spark: SparkSession, root: str, split: str = "2024-03-01") -> DataFrame:
+    """How far each function's durations moved from the days before ``split`` to the later ones."""
+    return reports.duration_shift(table(spark, root), split)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltrace.functions import columns as C
-from calltrace.operators import pairing, quality
+from calltrace.operators import pairing, quality, sessions
 from calltrace.schema import conform, read_table
 from calltrace.sources import logs
 
@@ -236,7 +236,7 @@ def approx_hot_functions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return quality.vehicle_sessions(events(spark, root))
+    return sessions.vehicle_sessions(events(spark, root))
 
 
 def conform_to_table(spark: SparkSession, root: str) -> DataFrame:

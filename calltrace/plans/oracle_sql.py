@@ -582,6 +582,21 @@ SELECT log_date, CAST(sum(en) AS BIGINT) AS export_rows, CAST(sum(pn) AS BIGINT)
 FROM j GROUP BY log_date"""
 )
 
+DURATION_SHIFT = """
+WITH c AS (
+  SELECT function_name, function_duration AS d, log_date < DATE '2024-03-01' AS old
+  FROM call_table WHERE function_duration IS NOT NULL
+), t AS (
+  SELECT function_name, count(*) FILTER (old) AS old_calls, count(*) FILTER (NOT old) AS new_calls,
+         quantile_disc(d, 0.5) FILTER (old) AS old_p50, quantile_disc(d, 0.5) FILTER (NOT old) AS new_p50
+  FROM c GROUP BY function_name
+), s AS (
+  SELECT DISTINCT function_name, d, count(*) FILTER (old) OVER w AS o, count(*) FILTER (NOT old) OVER w AS n
+  FROM c WINDOW w AS (PARTITION BY function_name ORDER BY d)
+)
+SELECT function_name, old_calls, new_calls, old_p50, new_p50, max(abs(o / nullif(old_calls, 0) - n / nullif(new_calls, 0))) AS shift
+FROM s JOIN t USING (function_name) GROUP BY ALL"""
+
 ORACLES = {
     "read_log_events": READ_LOG_EVENTS,
     "function_calls": FUNCTION_CALLS,
@@ -628,6 +643,7 @@ ORACLES = {
     "project_calls": FUNCTION_CALLS,
     "conform_to_table": CONFORM_TO_TABLE,
     "vehicle_sessions": VEHICLE_SESSIONS,
+    "duration_shift": DURATION_SHIFT,
 }
 
 # Results of jobs that write, stated by what they must read back.

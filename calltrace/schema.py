@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from calltrace.functions import columns as C
-from calltrace.sources.logs import LOG_FILE_SCHEMA, LOG_LINE_SCHEMA
+from calltrace.sources.logs import LOG_FILE_SCHEMA, LOG_LINE_SCHEMA, TRACE_FILE_SCHEMA
 
 # One call: vehicle, function, start, duration in seconds, collection day.
 CALL_SCHEMA = T.StructType(
@@ -46,6 +46,7 @@ SCHEMAS = {
     "processed_calls": CALL_SCHEMA,
     "call_table": CALL_SCHEMA,
     "call_exports": EXPORT_SCHEMA,
+    "trace_files": TRACE_FILE_SCHEMA,
 }
 
 

@@ -35,6 +35,15 @@ LOG_FILE_SCHEMA = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("content", T.StringType())]
 )
 
+# Whole files of loggers that record threads, with the time at which their upload ended.
+TRACE_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("uploaded_at", T.TimestampNTZType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 EVENT_COLUMNS = [
     "file_name",
     "line_no",
@@ -115,6 +124,11 @@ def rejected_events(events: DataFrame) -> DataFrame:
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
+def _once(value: Column) -> Column:
+    """The value as the only row of a generator, so that Spark evaluates it once however often it is used."""
+    return F.explode(F.array(value))
+
+
 def _unquote(field: Column) -> Column:
     """CSV field text: surrounding double quotes removed, doubled quotes undone."""
     quoted = field.rlike(r'^".*"$')
@@ -123,7 +137,8 @@ def _unquote(field: Column) -> Column:
 
 
 def _csv_fields(line: Column) -> Column:
-    return F.transform(F.split(line, _FIELD_SPLIT), _unquote)
+    quoted = F.transform(F.split(line, _FIELD_SPLIT), _unquote)
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ","))
 
 
 def split_log_files(files: DataFrame) -> DataFrame:
@@ -132,23 +147,22 @@ def split_log_files(files: DataFrame) -> DataFrame:
     Lines end in LF or CRLF, the last line end is optional and a leading
     byte-order mark is ignored.  ``line_no`` counts lines after the header from
     1, blank lines included.  Each file is split by the task that reads it; no
-    file's lines pass through the driver.
+    file's lines pass through the driver.  Other columns of ``files`` stay.
     """
+    about = [c for c in files.columns if c != "content"]
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     lines = F.split(text, "\n")
     stripped = F.transform(lines, lambda s: F.regexp_replace(s, "\r$", ""))
     per_file = files.select(
-        "path",
+        *about,
         F.transform(_csv_fields(F.element_at(stripped, 1)), lambda h: F.lower(F.trim(h))).alias(
             "header"
         ),
         F.slice(stripped, 2, F.greatest(F.size(stripped) - 1, F.lit(0))).alias("body"),
     )
-    exploded = per_file.select(
-        "path", "header", F.posexplode("body").alias("pos", "line")
-    )
+    exploded = per_file.select(*about, "header", F.posexplode("body").alias("pos", "line"))
     return exploded.select(
-        "path",
+        *about,
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "header",
         "line",
@@ -161,7 +175,7 @@ def _field(fields: Column, header: Column, name: str) -> Column:
     return F.when(value != "", value)
 
 
-def parse_log_files(files: DataFrame) -> DataFrame:
+def parse_log_files(files: DataFrame, optional: Iterable[str] = ()) -> DataFrame:
     """Whole raw CSV files -> typed events with a reject reason per line.
 
     Header names map to the four raw columns ignoring case and surrounding
@@ -169,38 +183,46 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     from the header's is rejected as 'bad_line'; a file lacking one of the four
     names rejects all its lines as 'missing_column'.  Other lines are typed and
     validated as stored raw lines are.  Output key: (path, line_no).
+
+    ``optional`` names further header fields, in lower case, to copy as they
+    are; they are NULL where a file lacks them.  Other columns of ``files`` stay.
     """
-    lines = split_log_files(files).withColumn("fields", _csv_fields(F.col("line")))
+    return parse_csv_lines(split_log_files(files), optional)
+
+
+def parse_csv_lines(lines: DataFrame, optional: Iterable[str] = ()) -> DataFrame:
+    """The same for single lines (path, line_no, header, line), each with the fields of its file's header."""
+    about = [c for c in lines.columns if c not in ("path", "line_no", "header", "line")]
+    split = lines.select("path", "line_no", "header", *about, _once(_csv_fields(F.col("line"))).alias("fields"))
     has_all = F.lit(True)
     for name in RAW_COLUMN_NAMES:
         has_all = has_all & F.array_contains(F.col("header"), name)
     bad_shape = F.size("fields") != F.size("header")
     structural = F.when(~has_all, F.lit("missing_column")).when(bad_shape, F.lit("bad_line"))
-    ok = structural.isNull()
-    vehicle = F.when(ok, _field(F.col("fields"), F.col("header"), "vehicle_id"))
-    function = F.when(ok, _field(F.col("fields"), F.col("header"), "function"))
-    event = F.when(ok, _field(F.col("fields"), F.col("header"), "event"))
-    raw_ts = F.when(ok, _field(F.col("fields"), F.col("header"), "timestamp"))
-    typed = lines.select(
+
+    def field(name: str) -> Column:
+        return F.when(F.col("structural").isNull(), _field(F.col("fields"), F.col("header"), name))
+
+    checked = split.select("path", "line_no", "header", "fields", *about, _once(structural).alias("structural"))
+    texts = F.struct(*[field(name).alias(name) for name in (*RAW_COLUMN_NAMES, *optional)])
+    named = checked.select("path", "line_no", "structural", *about, _once(texts).alias("raw"))
+    ts_us = C.epoch_text_to_micros("raw.timestamp")
+    typed = named.select("path", "line_no", "structural", *about, "raw", _once(ts_us).alias("ts_us"))
+    broken = F.when(
+        F.col("structural").isNull(), reject_reason(F.col("raw.vehicle_id"), F.col("raw.function"), F.col("raw.event"), F.col("ts_us"))
+    )
+    return typed.select(
         "path",
         "line_no",
         C.day_from_path("path").alias("log_date"),
-        vehicle.alias("vehicle_id"),
-        function.alias("function_name"),
-        event.alias("event"),
-        C.epoch_text_to_micros(raw_ts).alias("ts_us"),
-        structural.alias("_structural"),
-    )
-    reason = F.coalesce(
-        F.col("_structural"),
-        F.when(
-            F.col("_structural").isNull(),
-            reject_reason(
-                F.col("vehicle_id"), F.col("function_name"), F.col("event"), F.col("ts_us")
-            ),
-        ),
+        "raw.vehicle_id",
+        F.col("raw.function").alias("function_name"),
+        "raw.event",
+        "ts_us",
+        F.coalesce("structural", broken).alias("reject_reason"),
+        *[F.col("raw")[name].alias(name) for name in optional],
+        *about,
     )
-    return typed.withColumn("reject_reason", reason).drop("_structural")
 
 
 def scan_csv_files(files: DataFrame) -> DataFrame:
