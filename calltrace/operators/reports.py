@@ -18,6 +18,7 @@ from calltrace.operators import ordered as O
 DUR = "function_duration"
 SUM_TYPE = "decimal(28,5)"
 DUR_TYPE = "decimal(18,5)"
+CALL_KEYS = ["vehicle_id", "function_name", "start_time", DUR]
 
 
 def _total(col: str = DUR) -> Column:
@@ -516,3 +517,26 @@ def duration_shift(calls: DataFrame, split: str, chunk_seconds: int = 1) -> Data
     return running.groupBy("function_name", "old_calls", "new_calls").agg(
         median("old").alias("old_p50"), median("new").alias("new_p50"), F.max(F.abs(apart)).alias("shift")
     )
+
+
+def late_upload_impact(first: DataFrame, final: DataFrame, late: DataFrame) -> DataFrame:
+    """How the calls of a day changed between its first run and the run over all its files.
+
+    ``late`` has the columns log_date and late_files, one row per day to report.
+    Calls are compared as multisets, with NULL equal to NULL: one that a late
+    end closes is removed and added.
+    """
+    keys = [*CALL_KEYS, "log_date"]
+    both = first.select(*keys, F.lit(1).alias("before"), F.lit(0).alias("after"))
+    both = both.unionByName(final.select(*keys, F.lit(0).alias("before"), F.lit(1).alias("after")))
+    counts = both.groupBy(*keys).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    unfinished = F.col(DUR).isNull()
+    days = counts.groupBy("log_date").agg(
+        F.sum("before").alias("first_calls"),
+        F.sum("after").alias("final_calls"),
+        F.sum(F.when(unfinished, F.col("before")).otherwise(0)).alias("first_open"),
+        F.sum(F.when(unfinished, F.col("after")).otherwise(0)).alias("final_open"),
+        F.sum(F.greatest(F.col("after") - F.col("before"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("before") - F.col("after"), F.lit(0))).alias("removed"),
+    )
+    return late.join(days, "log_date", "left").na.fill(0)

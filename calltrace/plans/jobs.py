@@ -93,20 +93,31 @@ def _day_list(first: str, last: str) -> list[str]:
     return [(a + dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
 
 
-def _raw_input(spark: SparkSession, layout: Layout, days: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed events of the days, or of all days, and the (log_date, file_name) pairs behind them.
+def _raw_files(spark: SparkSession, layout: Layout, days: list[str] | None = None) -> DataFrame:
+    """The (log_date, file_name) pairs of the days' raw input, or of all days; pairs can repeat.
 
-    Both come from one listing of the input, so a file that arrives meanwhile is
-    in neither.  Pairs can repeat; those of CSV folders include files without lines.
+    Only names are read, and CSV files without lines count too.
     """
     if layout.csv_folders:
-        stored = logs.read_day_folders(spark, layout.raw, days)
-        files = stored.select(C.day_from_path("path").alias("log_date"), F.col("path").alias("file_name"))
-        return logs.parse_log_files(stored).withColumnRenamed("path", "file_name"), files
+        files = logs.read_day_folders(spark, layout.raw, days)
+        return files.select(C.day_from_path("path").alias("log_date"), F.col("path").alias("file_name"))
+    return _raw_lines(spark, layout, days).select(C.day_from_key("log_day").alias("log_date"), "file_name")
+
+
+def _raw_lines(spark: SparkSession, layout: Layout, days: list[str] | None) -> DataFrame:
     lines = logs.read_log_lines(spark, layout.raw)
-    if days is not None:
-        lines = lines.where(F.col("log_day").isin([d.replace("-", "") for d in days]))
-    return logs.type_log_lines(lines), lines.select(C.day_from_key("log_day").alias("log_date"), "file_name")
+    return lines if days is None else lines.where(F.col("log_day").isin([d.replace("-", "") for d in days]))
+
+
+def stage_events(spark: SparkSession, layout: Layout, days: list[str]) -> DataFrame:
+    """Typed events of the days, stored in the shared folder, so that all later steps read the raw input once."""
+    work = workspace(spark, "events")
+    if layout.csv_folders:
+        events = logs.parse_csv_lines(logs.stage_csv_lines(spark, layout.raw, f"{work}/lines", days)).withColumnRenamed("path", "file_name")
+    else:
+        events = logs.type_log_lines(_raw_lines(spark, layout, days))
+    events.write.parquet(f"{work}/typed")
+    return spark.read.schema(events.schema).parquet(f"{work}/typed")
 
 
 def _event_figures(events: DataFrame) -> DataFrame:
@@ -144,16 +155,22 @@ def _stats(spark: SparkSession, figures: DataFrame, processed: DataFrame, days:
     )
 
 
-def process_days(spark: SparkSession, layout: Layout, days: list[str]) -> DataFrame:
+def process_days(spark: SparkSession, layout: Layout, days: list[str], required: bool = False) -> DataFrame:
     """Run the daily job for ``days`` together; each day is handled as if run alone.
 
     Pairing keys include the day, so days never affect each other.  Days with
-    no lines, or whose result is empty, end with empty partitions.
+    no lines, or whose result is empty, end with empty partitions; if input is
+    ``required``, none at all is an error.  CSV files are listed first: one that
+    arrives meanwhile counts as new the next time.
     """
     days = sorted(set(days))
     if not days:
         return spark.createDataFrame([], STATS_SCHEMA)
-    events, files = _raw_input(spark, layout, days)
+    listed = _raw_files(spark, layout, days) if layout.csv_folders else None
+    events = stage_events(spark, layout, days)
+    files = events.select("log_date", "file_name") if listed is None else listed
+    if required and files.isEmpty():
+        raise FileNotFoundError(f"no raw input for collection day {', '.join(days)}")
     counted = _event_figures(events)
     figures = counted.collect()
     with_rejects = [r["log_date"].isoformat() for r in figures if r["rejects"] > 0]
@@ -193,11 +210,16 @@ def _manifest(spark: SparkSession, manifest: str) -> DataFrame:
         return spark.createDataFrame([], "file_name STRING, log_date DATE")
 
 
+def file_counts(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Number of raw files that the last run of each day read, as (log_date, files)."""
+    if not layout.manifest:
+        raise ValueError("counting files needs a manifest folder")
+    return _manifest(spark, layout.manifest).groupBy("log_date").agg(F.count("*").alias("files"))
+
+
 def run_day(spark: SparkSession, layout: Layout, day: str) -> DataFrame:
     """Daily job for one collection day; a day without raw input is an error."""
-    if _raw_input(spark, layout, [day])[1].isEmpty():
-        raise FileNotFoundError(f"no raw input for collection day {day}")
-    return process_days(spark, layout, [day])
+    return process_days(spark, layout, [day], required=True)
 
 
 def backfill(spark: SparkSession, layout: Layout, first: str, last: str) -> DataFrame:
@@ -207,7 +229,7 @@ def backfill(spark: SparkSession, layout: Layout, first: str, last: str) -> Data
 
 def catch_up(spark: SparkSession, layout: Layout) -> DataFrame:
     """Process the raw days that have no rows in the calls table yet."""
-    raw_days = _raw_input(spark, layout)[1].select("log_date").where("log_date is not null").distinct()
+    raw_days = _raw_files(spark, layout).select("log_date").where("log_date is not null").distinct()
     loaded = spark.table(layout.table).select("log_date").distinct()
     todo = raw_days.join(loaded, "log_date", "left_anti")
     days = [r[0].isoformat() for r in todo.collect()]
@@ -222,7 +244,7 @@ def days_with_new_files(spark: SparkSession, layout: Layout) -> list[str]:
     """
     if not layout.manifest:
         raise ValueError("finding new files needs a manifest folder")
-    raw = _raw_input(spark, layout)[1].where("log_date is not null").distinct()
+    raw = _raw_files(spark, layout).where("log_date is not null").distinct()
     new = raw.join(_manifest(spark, layout.manifest), ["log_date", "file_name"], "left_anti")
     return sorted(r[0].isoformat() for r in new.select("log_date").distinct().collect())
 
@@ -234,7 +256,7 @@ def rerun_days_with_new_files(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def raw_day_range(spark: SparkSession, layout: Layout) -> tuple[str, str] | None:
     """First and last collection day present in the raw lines."""
-    days = _raw_input(spark, layout)[1]
+    days = _raw_files(spark, layout)
     lo, hi = days.agg(F.min("log_date"), F.max("log_date")).collect()[0]
     return None if lo is None else (lo.isoformat(), hi.isoformat())
 
@@ -250,7 +272,7 @@ def _finished(spark: SparkSession, backfill: str) -> tuple[int, set[str]]:
 
 
 def resume_backfill(
-    spark: SparkSession, layout: Layout, first: str, last: str, batch_days: int = 7
+    spark: SparkSession, layout: Layout, first: str, last: str, batch_days: int = 7, max_batches: int | None = None
 ) -> DataFrame:
     """A backfill that records each finished batch of days and skips them when restarted.
 
@@ -259,7 +281,8 @@ def resume_backfill(
     every write replaces whole days, redoing never doubles or half-writes a
     day.  Every range has progress of its own.  Once a run has finished all its
     days, the next call starts a new run, which takes in lines that arrived
-    meanwhile.  The result equals one uninterrupted run.
+    meanwhile.  The result equals one uninterrupted run.  With ``max_batches``,
+    such as for one night's window, a call stops after that many batches.
     """
     if not layout.progress:
         raise ValueError("a resumable backfill needs a progress folder")
@@ -268,11 +291,10 @@ def resume_backfill(
     run, done = _finished(spark, backfill)
     if done >= set(days):
         run, done = run + 1, set()
-    for i in range(0, len(days), batch_days):
-        batch = [d for d in days[i : i + batch_days] if d not in done]
-        if batch:
-            stats = process_days(spark, layout, batch)
-            stats.write.mode("overwrite").parquet(f"{backfill}/run={run}/batch={batch[0]}")
+    batches = [[d for d in days[i : i + batch_days] if d not in done] for i in range(0, len(days), batch_days)]
+    for batch in [b for b in batches if b][:max_batches]:
+        stats = process_days(spark, layout, batch)
+        stats.write.mode("overwrite").parquet(f"{backfill}/run={run}/batch={batch[0]}")
     return spark.read.schema(STATS_SCHEMA).parquet(f"{backfill}/run={run}").select(*STATS_COLUMNS)
 
 

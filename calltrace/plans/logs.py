@@ -153,6 +153,12 @@ def function_calls(spark: SparkSession, root: str) -> DataFrame:
     return pairing.pair_calls(valid(spark, root))
 
 
+def function_calls_of_day(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The calls of one collection day; only that day's lines are typed and paired."""
+    lines = log_lines(spark, root).where(F.col("log_day") == day.replace("-", ""))
+    return pairing.pair_calls(logs.valid_events(logs.type_log_lines(lines)))
+
+
 def function_calls_unfiltered(spark: SparkSession, root: str) -> DataFrame:
     """Pairing over every line, rejects included, as the original transform pairs."""
     return pairing.pair_calls(events(spark, root))

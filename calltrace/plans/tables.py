@@ -10,10 +10,11 @@ dynamic mode only, because in static mode it wipes every other day.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calltrace.functions import columns as C
@@ -116,18 +117,21 @@ def insert_days(
             clear_day(spark, table, day)
 
 
-def clear_day(spark: SparkSession, table: str, day: str) -> None:
-    """Empty one day partition of a table with a static overwrite by no rows.
+def replace_day(spark: SparkSession, table: str, rows: DataFrame, day: str) -> None:
+    """Replace one day of a day-partitioned table by ``rows`` with that day, computed once; no rows leave it empty."""
+    fields = [f.name for f in spark.table(table).schema.fields if f.name != "log_date"]
+    chosen = rows.where(F.col("log_date") == F.lit(day).cast("date"))
+    view = f"rows_{uuid.uuid4().hex}"
+    sorted_layout(chosen).select(fields).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (log_date = DATE'{day}') SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
-    The empty row source is typed from the table's schema and never reads the
-    table itself, which Spark forbids while overwriting it.
-    """
-    fields = [f for f in spark.table(table).schema.fields if f.name != "log_date"]
-    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (log_date = DATE'{day}') "
-        f"SELECT {nulls} WHERE false"
-    )
+
+def clear_day(spark: SparkSession, table: str, day: str) -> None:
+    """Empty one day partition of a table."""
+    replace_day(spark, table, spark.createDataFrame([], spark.table(table).schema), day)
 
 
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
@@ -144,32 +148,43 @@ def write_calls(calls: DataFrame, path: str) -> None:
 def publish(spark: SparkSession, calls: DataFrame, root: str, days: Iterable[str]) -> None:
     """Replace ``days`` in a processed folder partitioned by ``log_date``; others stay.
 
-    The folder is registered as a table so that a day whose new result is
-    empty is cleared by a static partition overwrite.
+    The folder is registered as a table, whose partitions are overwritten one by
+    one, also where a day's new result is empty.  Each day reads ``calls`` anew,
+    so calls of many days should come from a stored table.
     """
     name = f"processed_{crc32(root.encode()):08x}"
     create_partitioned_table(spark, name, PROCESSED_DDL, root)
-    present = [r[0].isoformat() for r in calls.select("log_date").distinct().collect()]
-    insert_days(spark, name, calls, days, [d for d in present if d in set(days)])
+    for day in sorted(set(days)):
+        replace_day(spark, name, calls, day)
 
 
 def compact(
     spark: SparkSession, table: str, days: Iterable[str], rows_per_file: int = 5_000_000
 ) -> None:
-    """Re-sort and merge the files of ``days`` in a day-partitioned table.
+    """Re-sort and merge the files of ``days`` in a day-partitioned table, all in one write.
 
     The chosen rows are first checkpointed to the shared checkpoint folder, so
-    the overwrite never reads the files it replaces.  Each day gets one file
-    for every ``rows_per_file`` rows, but never more files than it had.
+    the overwrite never reads the files it replaces.  Each day gets about one
+    file for every ``rows_per_file`` rows, but never more files than it had.
+    Files hold whole hours of functions, in order, so that a scan for one
+    function can skip most of them.
     """
     chosen = spark.table(table).where(F.col("log_date").isin([F.lit(d).cast("date") for d in set(days)]))
-    files = F.count_distinct("_metadata.file_path").alias("files")
-    figures = chosen.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows"), files).collect()
+    had = chosen.groupBy("log_date").agg(F.count_distinct("_metadata.file_path").alias("had")).collect()
+    if not had:
+        return
     frozen = chosen.select(*_table_columns(spark, table)).checkpoint(eager=True)
-    for day, rows, files_now in sorted(figures):
-        laid = sorted_layout(frozen.where(F.col("log_date") == F.lit(day)), min(files_now, -(-rows // rows_per_file)))
-        with dynamic_overwrite(spark):
-            laid.write.insertInto(table, overwrite=True)
+    hour = F.struct("log_date", "function_name", F.date_trunc("hour", "start_time").alias("hour")).alias("hour")
+    counts = frozen.groupBy(hour).agg(F.count("*").alias("rows"))
+    so_far = Window.partitionBy("hour.log_date").orderBy("hour")
+    in_day = Window.partitionBy("hour.log_date")
+    files = F.least(F.col("had"), F.ceil(F.sum("rows").over(in_day) / rows_per_file))
+    placed = counts.join(spark.createDataFrame(had).withColumnRenamed("log_date", "day"), F.col("hour.log_date") == F.col("day"))
+    share = (F.sum("rows").over(so_far) - F.col("rows")) / F.sum("rows").over(in_day)
+    placed = placed.select("hour", F.floor(share * files).alias("file"))
+    laid = frozen.withColumn("hour", hour).join(placed, "hour").repartition(sum(r.had for r in had), "log_date", "file")
+    with dynamic_overwrite(spark):
+        laid.sortWithinPartitions("log_date", "function_name", "start_time").select(frozen.columns).write.insertInto(table, overwrite=True)
 
 
 def write_bucketed(calls: DataFrame, name: str, location: str, buckets: int) -> None:

@@ -7,8 +7,10 @@ the time at which its upload ended.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from calltrace.operators import pairing, stacks
+from calltrace.functions import columns as C
+from calltrace.operators import pairing, reports, stacks
 from calltrace.schema import read_table
 from calltrace.sources import logs
 
@@ -31,3 +33,16 @@ def function_calls_by_file_order(spark: SparkSession, root: str) -> DataFrame:
 def call_stacks(spark: SparkSession, root: str) -> DataFrame:
     """Where time goes: how long each stack of nested calls was open."""
     return stacks.call_stacks(thread_events(spark, root))
+
+
+def late_upload_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How much files uploaded after a day's scheduled run change that day's calls.
+
+    The run for a day starts at midnight UTC after it.
+    """
+    files = read_table(spark, root, "trace_files").withColumn("day", C.day_from_path("path"))
+    on_time = F.col("uploaded_at") < F.date_add("day", 1).cast("timestamp_ntz")
+    late = files.where(~on_time).groupBy(F.col("day").alias("log_date")).agg(F.count("*").alias("late_files"))
+    events = logs.valid_events(logs.parse_log_files(files.withColumn("on_time", on_time)))
+    first, final = (pairing.pair_calls(rows, ties=stacks.UPLOAD_ORDER) for rows in (events.where("on_time"), events))
+    return reports.late_upload_impact(first, final, late)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -272,6 +272,26 @@ def scan_day_files(files: DataFrame, day: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _day_folders(root: str, days: Iterable[str] | None) -> str:
+    """Pattern of all files in the folders of the days, or of every day."""
+    keys = "[0-9]" * 8 if days is None else "{" + ",".join(day.replace("-", "") for day in days) + "}"
+    return f"{root.rstrip('/')}/{keys}/*"
+
+
+def infer_csv_types(lines: DataFrame, folder: str) -> DataFrame:
+    """Lines with their file's header as columns whose types the CSV reader infers from all values.
+
+    Columns are matched by header name first and stored in the new folder
+    ``folder`` in one order, so files with other column orders don't mix values.
+    Inference changes ids: '007' becomes the number 7 if all ids are numbers.
+    """
+    split = lines.select("path", "header", _once(_csv_fields(F.col("line"))).alias("fields"))
+    named = split.select("path", *[_field(F.col("fields"), F.col("header"), name).alias(name) for name in RAW_COLUMN_NAMES])
+    named.write.option("header", True).option("escape", '"').csv(folder)
+    read = lines.sparkSession.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(folder)
+    return read.withColumn("log_date", C.day_from_path("path"))
+
+
 def read_day_folders(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
     """Whole CSV files (path, content) under ``root/<yyyyMMdd>/`` for days 'yyyy-MM-dd', or for every day.
 
@@ -279,9 +299,8 @@ def read_day_folders(spark: SparkSession, root: str, days: Iterable[str] | None
     ``root`` is never taken for the collection day.  Days without a folder give
     no rows.  A file is read only where its content is used.
     """
-    keys = "[0-9]" * 8 if days is None else "{" + ",".join(day.replace("-", "") for day in days) + "}"
     try:
-        files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{keys}/*")
+        files = spark.read.format("binaryFile").load(_day_folders(root, days))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -291,6 +310,40 @@ def read_day_folders(spark: SparkSession, root: str, days: Iterable[str] | None
     )
 
 
+def stage_csv_lines(spark: SparkSession, root: str, folder: str, days: Iterable[str] | None = None) -> DataFrame:
+    """Lines of the CSV files under ``root/<yyyyMMdd>/`` as (path, line_no, header, line), read in splits.
+
+    Unlike ``read_day_folders``, several tasks can read one large file.  Each
+    then knows only the order of its own lines.  So the lines are first stored
+    in the new folder ``folder``, as they are; the raw files are read once.
+    Counts per split then number the lines, and the first line of each file is
+    its header.  Numbers, blank lines, line ends and byte-order marks follow
+    ``split_log_files``.
+    """
+    try:
+        text = spark.read.text(_day_folders(root, days), lineSep="\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path STRING, line_no INT, header ARRAY<STRING>, line STRING")
+    location = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1)  # an encoded URL
+    text.select(
+        F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
+    ).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("start"), F.count("*").alias("size"), F.min_by("line", "place").alias("top"))
+    in_file = Window.partitionBy("path").orderBy("split")
+    before = F.coalesce(F.sum("size").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    header = _csv_fields(F.regexp_replace(F.first("top").over(in_file), "^\ufeff", ""))
+    placed = splits.select("path", "split", (before - F.col("start")).alias("shift"), F.transform(header, lambda h: F.lower(F.trim(h))).alias("header"))
+    numbered = lines.join(placed, ["path", "split"]).withColumn("line_no", (F.col("place") + F.col("shift")).cast("int"))
+    return numbered.where("line_no > 0").where(~F.col("line").rlike(r"^\s*$")).select("path", "line_no", "header", "line")
+
+
 def read_csv_folders(
     spark: SparkSession, paths: Iterable[str], sep: str = ",", infer_schema: bool = False
 ) -> DataFrame:

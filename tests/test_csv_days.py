@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pytest
 
 from calltrace.functions import columns as C
 from calltrace.plans import jobs
+from calltrace.sources import logs
 
 from builders import raw_day, write_raw
 
@@ -67,3 +69,42 @@ def test_day_of_plain_and_named_folders(spark):
     paths = ["raw/20240301/a.csv", "raw/day=20240301/file=a.csv/part", "raw/120240301/a.csv", "raw/20241301/a.csv"]
     found = spark.createDataFrame([(p,) for p in paths], "path string").select("path", C.day_from_path("path").alias("day")).collect()
     assert [str(dict(map(tuple, found))[p]) for p in paths] == ["2024-03-01", "2024-03-01", "None", "None"]
+
+
+def test_one_large_file_is_read_in_splits(spark, tmp_path):
+    """Made-up files in many small splits give the same lines as whole files do."""
+    folder = tmp_path / "raw_logs"
+    rows = [(None, None, None, f"V{i}", "f", "start", str(i)) for i in range(1, 4000)]
+    _write_csv(folder, DAYS[0], "a large+file.csv", rows, end="\r\n", mark="﻿")
+    _write_csv(folder, DAYS[0], "b.csv", [*rows[:3], (None, None, None, "", "", "", "")], (" TIMESTAMP", "event", "Function ", "vehicle_ID"))
+    _write_csv(folder, DAYS[1], "only_header.csv", [])
+    (folder / DAYS[1].replace("-", "") / "blank.csv").write_bytes(b"\n\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = logs.stage_csv_lines(spark, str(folder), str(tmp_path / "lines"))
+        assert spark.read.parquet(str(tmp_path / "lines")).select("path", "split").distinct().count() > 10
+        found = Counter(map(tuple, logs.parse_csv_lines(lines).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == Counter(map(tuple, logs.parse_log_files(logs.read_day_folders(spark, str(folder))).collect()))
+    assert sum(found.values()) == len(rows) + 4
+
+
+@pytest.mark.parametrize("kind", [1, 2])
+def test_raw_input_is_read_once(spark, layouts, monkeypatch, kind):
+    """All steps after the first one work without the raw input."""
+    layout = layouts[kind]
+    stage = jobs.stage_events
+
+    def then_gone(*args):
+        events = stage(*args)
+        if layout.csv_folders:
+            for file in layouts[0].glob("*/*.csv"):
+                file.write_text("")
+        else:
+            os.rename(layout.raw, f"{layout.raw}-gone")
+        return events
+
+    monkeypatch.setattr(jobs, "stage_events", then_gone)
+    assert [(r.lines, r.calls) for r in jobs.run_day(spark, layout, DAYS[1]).collect()] == [(8, 3)]

@@ -117,3 +117,14 @@ def test_read_csv_folders_infers_or_keeps_text(spark, tmp_path):
     text = logs.read_csv_folders(spark, [str(day)]).collect()
     assert sorted(r.Vehicle_id for r in text) == ["007", "7"]
     assert {r.log_date.isoformat() for r in text} == {"2024-03-01"}
+
+
+def test_inferred_types_follow_header_names(spark, tmp_path):
+    files = _files(
+        spark,
+        ("raw_logs/20240301/a.csv", "Vehicle_id,function,event,timestamp\n007,f,start,1709251200.5\n"),
+        ("raw_logs/20240302/b.csv", 'timestamp,event,"x, y",function,vehicle_ID\n1709251201,end,"1,2","say ""hi"", g",7\n'),
+    )
+    found = logs.infer_csv_types(logs.split_log_files(files), str(tmp_path / "typed"))
+    assert dict(found.dtypes)["vehicle_id"] == "int" and dict(found.dtypes)["timestamp"] == "double"
+    assert {(r.vehicle_id, r.function, r.event, r.log_date.day) for r in found.collect()} == {(7, "f", "start", 1), (7, 'say "hi", g', "end", 2)}

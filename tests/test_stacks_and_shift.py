@@ -11,6 +11,7 @@ import pytest
 
 import builders
 from calltrace.operators import reports, stacks
+from calltrace.plans import traces
 from calltrace.schema import CALL_SCHEMA
 from calltrace.sources import logs
 
@@ -133,3 +134,19 @@ def test_duration_shift_is_the_same_with_periods_exchanged_and_times_scaled(spar
     exchanged = [(*r[:3], r[3] * 7, other[r[4].isoformat()]) for r in rows]
     shift = [{r.function_name: r.shift for r in reports.duration_shift(spark.createDataFrame(x, CALL_SCHEMA), "2024-03-01").collect()} for x in (rows, exchanged)]
     assert shift[0] == shift[1] and len(shift[0]) == 2
+
+
+def test_late_uploads_change_closed_and_new_calls(spark):
+    """Made-up uploads: one file before midnight, one after it that closes a call and adds another."""
+    head = "Vehicle_id,function,event,timestamp\n"
+    start = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc).timestamp()
+    files = [
+        ("raw_logs/20240305/a.csv", dt.datetime(2024, 3, 5, 23, 59), head + f"V1,f,start,{start}\nV1,g,start,{start}\nV1,g,end,{start + 1}\n"),
+        ("raw_logs/20240305/b.csv", dt.datetime(2024, 3, 6), head + f"V1,f,end,{start + 5}\nV2,f,start,{start}\n"),
+        ("raw_logs/20240306/a.csv", dt.datetime(2024, 3, 6, 12), head + f"V1,f,start,{start + 86400}\n"),
+        ("raw_logs/20240307/late.csv", dt.datetime(2024, 3, 9), head),
+    ]
+    folder = str(spark.sparkContext.getCheckpointDir()) + "/late_uploads"
+    spark.createDataFrame(files, logs.TRACE_FILE_SCHEMA).write.mode("overwrite").parquet(f"{folder}/trace_files.parquet")
+    rows = {r.log_date.day: tuple(r)[1:] for r in traces.late_upload_impact(spark, folder).collect()}
+    assert rows == {5: (1, 2, 3, 1, 1, 2, 1), 7: (1, 0, 0, 0, 0, 0, 0)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections import Counter
 
@@ -9,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from calltrace.operators import reports
+from calltrace.plans import logs as plan_logs
 from calltrace.plans import outputs, tables
 from calltrace.schema import CALL_COLUMNS
 from calltrace.sources import logs
 
-from builders import CALL_DDL, call
+from builders import CALL_DDL, call, raw_day, write_raw
 
 
 def _calls(spark):
@@ -224,3 +226,30 @@ def test_one_day_read_prunes_partitions(spark, tmp_path):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(log_date" in plan
     assert day.count() == 2
+
+
+def test_calls_of_one_day_read_that_day_only(spark, tmp_path):
+    lines = [row for day in ("2024-03-14", "2024-03-15") for row in raw_day(day, "a")]
+    write_raw(spark, lines, str(tmp_path / "log_events.parquet"))
+    calls = plan_logs.function_calls_of_day(spark, str(tmp_path), "2024-03-15")
+    plan = calls._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(log_day,20240315)" in line for line in scans)
+    tables.publish(spark, calls, str(tmp_path / "processed"), ["2024-03-15", "2024-03-16"])
+    assert {r.log_date.day for r in spark.read.parquet(str(tmp_path / "processed")).collect()} == {15}
+
+
+def test_compaction_of_many_days_keeps_files_few_and_in_order(spark, tmp_path):
+    name, days = f"calls_{tmp_path.name}", ["2024-03-01", "2024-03-02", "2024-03-03"]
+    tables.create_calls_table(spark, name, str(tmp_path / "table"))
+    for part in range(4):
+        rows = [call(f"V{i}", f"f{i % 7}", f"{day} {i % 24:02d}:00:00", "1.5", day) for day in days[: part or 3] for i in range(part, 200, 4)]
+        tables.append_rows(spark, name, spark.createDataFrame(rows, CALL_DDL).coalesce(1))
+    files = spark.table(name).select("log_date", F.col("_metadata.file_path").alias("file"))
+    before = Counter(r.log_date for r in files.distinct().collect())
+    rows = Counter(map(tuple, spark.table(name).collect()))
+    tables.compact(spark, name, days[:2], rows_per_file=90)
+    after = Counter(r.log_date.isoformat() for r in spark.table(name).select("log_date", F.col("_metadata.file_path").alias("file")).distinct().collect())
+    assert before[dt.date(2024, 3, 1)] == 4 and 1 < after[days[0]] <= 3 and after[days[2]] == before[dt.date(2024, 3, 3)]
+    assert Counter(map(tuple, spark.table(name).collect())) == rows
+    spark.sql(f"DROP TABLE {name}")
