@@ -18,7 +18,7 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ WORD = regex.compile(
 WORD_BORDER = regex.compile(rf"(?<=\P{{White_Space}})(?={SPACE})")
 
 BLOCK_CHARS = 1 << 18  # text whose words are in memory at once
-MAX_KNOWN_CHARS = 1 << 22  # a worker forgets its words beyond this size
+MAX_KNOWN_CHARS = 1 << 21  # a worker forgets its words beyond this size
 NEVER = np.iinfo(np.int64).max
 NO_MERGE = (NEVER, 0)
 LONG_WORD = 50  # bytes from which on a queue of merges pays
@@ -190,30 +190,32 @@ class BytePairs:
         self.learn(list(set(chain.from_iterable(split)).difference(self.words)))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="int32") for words in split]
 
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        found: list[list[np.ndarray]] = []
-        rows: list[int] = []
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text, in order; only the words of one block are in memory at once."""
+        parts: list[np.ndarray] = []  # of the text whose end is not reached
         block: list[str] = []
+        ends: list[int] = []  # pieces in the block up to the end of each text
         chars = 0
 
-        def finish() -> None:
-            for row, ids in zip(rows, self.encode_block(block)):
-                found[row].append(ids)
-            rows.clear()
+        def finish() -> Iterator[np.ndarray]:
+            ids, start = self.encode_block(block), 0
+            for end in ends:
+                yield np.concatenate([*parts, *ids[start:end], np.empty(0, "int32")], dtype="int32")
+                parts.clear()
+                start = end
+            parts.extend(ids[start:])
             block.clear()
+            ends.clear()
 
-        for row, text in enumerate(texts):
-            found.append([np.empty(0, dtype="int32")])
+        for text in texts:
             for piece in self.pieces(text or ""):
-                rows.append(row)
                 block.append(piece)
                 chars += len(piece)
                 if chars >= BLOCK_CHARS:
-                    finish()
+                    yield from finish()
                     chars = 0
-        finish()
-        return [np.concatenate(ids) for ids in found]
+            ends.append(len(block))
+        yield from finish()
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of token ids; unknown ids say nothing, and bytes that form no character become U+FFFD."""
@@ -225,6 +227,11 @@ def byte_pairs(tokenizer_file: str) -> BytePairs:
     return BytePairs(tokenizer_file)
 
 
+def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype="int32")
+    return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, "int32")], dtype="int32"))
+
+
 def encoded(text: Column, tokenizer_file: str) -> Column:
     """Token ids of each whole text, as an array; a NULL or empty text has none.
 
@@ -233,11 +240,11 @@ def encoded(text: Column, tokenizer_file: str) -> Column:
     Repeated texts get equal ids, and the row's other columns play no part.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = byte_pairs(tokenizer_file)
         for texts in batches:
-            yield pd.Series(tokenizer.encode(texts), index=texts.index, dtype=object)
+            yield id_lists(list(tokenizer.encode(text.as_py() for text in texts)))
 
     return encode(text)
 
@@ -245,11 +252,11 @@ def encoded(text: Column, tokenizer_file: str) -> Column:
 def decoded(ids: Column, tokenizer_file: str) -> Column:
     """Text of each array of token ids, special tokens included; NULL for NULL."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = byte_pairs(tokenizer_file)
         for rows in batches:
-            yield pd.Series([None if ids is None else tokenizer.decode(ids.tolist()) for ids in rows], index=rows.index, dtype=object)
+            yield pa.array([None if ids.as_py() is None else tokenizer.decode(ids.as_py()) for ids in rows], pa.string())
 
     return decode(ids)
 
@@ -260,11 +267,12 @@ def round_trip(text: Column, tokenizer_file: str) -> Column:
     Equals ``encoded`` and ``decoded`` of it, in one pass.
     """
 
-    @F.pandas_udf("ids array<int>, text string")
-    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, text string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = byte_pairs(tokenizer_file)
         for texts in batches:
-            ids = tokenizer.encode(texts)
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [tokenizer.decode(row.tolist()) for row in ids]})
+            ids = list(tokenizer.encode(text.as_py() for text in texts))
+            back = pa.array((tokenizer.decode(row.tolist()) for row in ids), pa.string(), size=len(ids))
+            yield pa.StructArray.from_arrays([id_lists(ids), back], ["ids", "text"])
 
     return there_and_back(text)
