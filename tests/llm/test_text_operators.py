@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -135,3 +137,27 @@ def test_samples_follow_the_probabilities_of_segmentations(model_file):
     for ids, p in probability.items():
         assert first[ids] / runs == pytest.approx(p, abs=0.03)
         assert weighted[ids] / runs == pytest.approx(p, abs=0.04)  # inclusion scores make sums unbiased
+
+
+def test_draws_for_long_texts_follow_the_probabilities(model_file):
+    sampler = segmentation.Sampler(model_file)
+    lattices = sampler.lattices(["abcd", "xyz"])
+    numbers = np.array([0, 1, 0])
+    expected = {tuple(s.ids): np.exp(s.log_prob) for s in segmentation.search(lattices, numbers, 5000, 0).parts()}
+    assert sum(expected.values()) == pytest.approx(1)
+    runs = 20_000
+    lengths, ids, log_probs = segmentation.paths(lattices, numbers, runs, np.random.default_rng(5))
+    drawn = [tuple(x.tolist()) for x in np.split(ids, lengths.cumsum()[:-1])]
+    assert all(expected[d] == pytest.approx(np.exp(p)) for d, p in zip(drawn, log_probs))
+    counts = Counter(drawn)
+    assert all(counts[d] / runs == pytest.approx(p, abs=0.02) for d, p in expected.items())
+
+
+def test_long_texts_are_segmented_in_little_time(model_file):
+    sampler = segmentation.Sampler(model_file)
+    pick = random.Random(3)
+    text = " ".join("".join(pick.choices("aeinorst", k=8)) for _ in range(50_000))  # invented words
+    start = time.process_time()
+    samples = sampler.sample(text, 4, 0)
+    assert time.process_time() - start < 6
+    assert {sampler.model.decode(s.ids) for s in samples} == {text}
