@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from calltrace.llm import components, language_id, packing, sharding, simhash, vector_search, weak_labels
+from calltrace.llm import components, language_id, models, packing, sharding, simhash, vector_search, weak_labels
 
 
 def plain_print(text: str | None) -> int:
@@ -176,6 +176,24 @@ def test_related_documents_meet_from_anywhere_in_the_corpus(spark, tokenizers):
     assert sum(bool(places[i] & places[i + 1500]) for i in range(1500)) > 0.8 * 1500
 
 
+def test_remembered_words_are_bounded_and_encoded_as_by_the_tokenizer(odd_texts, tokenizers, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_WORDS", 50)
+    file = f"{tokenizers}/word_bpe_49k.json"
+    plain, words = Tokenizer.from_file(file), packing.WordTokenizer(file)
+    letters = "Été, ÀÉÎ. ß÷× naïve. e\u0301a don't I'm, a.b ,. x.. ÿ Ÿ \xad \x85 STRASSE, <|endoftext|>. the.the"  # invented
+    for text in [*(t or "" for t in odd_texts), letters, *letters.split(" ")]:
+        (found,) = words.encode([text], 1)
+        assert found.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+        assert len(words.known) <= 50
+
+
+def test_a_worker_holds_one_model():
+    first = models.held(Counter, "a")
+    assert models.held(Counter, "a") is first
+    models.held(Counter, "b")
+    assert models.held(Counter, "a") is not first
+
+
 def test_index_ranks_by_bm25():
     pieces = [packing.Piece(i, 0, np.array(x), len(x)) for i, x in enumerate(([1, 2, 3], [1, 9, 9, 9], [2, 3, 3], [7, 8]))]
     assert packing.Index(pieces).ranked(0).tolist()[:3] == [0, 2, 1]
