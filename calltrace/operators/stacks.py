@@ -26,7 +26,7 @@ UPLOAD_ORDER = ("uploaded_at", "path", "line_no")
 MAX_STACKS = 100_000  # stacks whose times a task holds before it passes them on
 
 
-def thread_calls(events: DataFrame, chunk_seconds: int = O.DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def thread_calls(events: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """Start rows of valid events, each with ``next_ts_us``, its end; paired per day, vehicle, function and thread."""
     return pairing.start_rows(pairing.level_events(events, THREAD_FUNCTION, UPLOAD_ORDER, chunk_seconds))
 
@@ -66,7 +66,7 @@ def open_times(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield found()
 
 
-def call_stacks(events: DataFrame, chunk_seconds: int = O.DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def call_stacks(events: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """How long exactly each stack of calls was open, as (stack, self_us, vehicles).
 
     ``events`` are valid lines with thread, uploaded_at, path and line_no.  The
@@ -75,8 +75,10 @@ def call_stacks(events: DataFrame, chunk_seconds: int = O.DEFAULT_CHUNK_SECONDS)
     open from its start up to, but not including, its end.  Calls without an
     end are left out.  The times add up to the time with any call open.
     """
+    calls = thread_calls(events, chunk_seconds)
+    chunk_seconds = chunk_seconds or O.DEFAULT_CHUNK_SECONDS
     width = chunk_seconds * 1_000_000
-    closed = thread_calls(events, chunk_seconds).where("next_ts_us > ts_us").select(
+    closed = calls.where("next_ts_us > ts_us").select(
         F.struct(*THREAD).alias("thread"),
         F.concat_ws(":", "path", "line_no").alias("call"),
         F.col("function_name").alias("name"),

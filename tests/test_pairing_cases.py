@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from calltrace.operators import pairing
 from calltrace.sources import logs
@@ -166,6 +167,22 @@ def test_hot_group_spread_over_chunks(spark):
     assert a == b and len(a) == sum(1 for r in rows if r[5] == "start")
 
 
+def test_only_big_groups_are_cut(spark, monkeypatch):
+    """A big group is spread over its hours and small ones stay whole; calls are those of plain stacks."""
+    rng = random.Random(6)
+    events = [("HOT", "loop", rng.choice(["start", "end"]), (BASE + 30 * i) * 1_000_000, i + 1) for i in range(900)]
+    events += [(f"V{i % 20}", "f", rng.choice(["start", "end"]), (BASE + 90 * i) * 1_000_000, 1000 + i) for i in range(300)]
+    df = spark.createDataFrame([("f.csv", line, DAY, v, f, ev, ts) for v, f, ev, ts, line in events], EVENTS_DDL)
+    monkeypatch.setattr(pairing.O, "BIG_GROUP_ROWS", 500)
+    parts = {r.vehicle_id: r.parts for r in pairing.with_balance(df).groupBy("vehicle_id").agg(F.count_distinct("_grp").alias("parts")).collect()}
+    assert parts.pop("HOT") > 5 and set(parts.values()) == {1}
+    for chunk in (None, 600):
+        calls = pairing.pair_calls(df, chunk_seconds=chunk).collect()
+        got = [(r.vehicle_id, r.function_name, int((r.start_time - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000,
+                None if r.function_duration is None else int(r.function_duration * 1_000_000)) for r in calls]
+        assert sorted(got, key=repr) == stack_pairs(events)
+
+
 @pytest.mark.parametrize("chunk", [3600, 1])
 def test_null_keys_form_their_own_group(spark, chunk):
     """Unfiltered pairing: NULL vehicle and function are a group like any other."""
