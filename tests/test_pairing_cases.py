@@ -168,7 +168,7 @@ def test_hot_group_spread_over_chunks(spark):
 
 
 def test_only_big_groups_are_cut(spark, monkeypatch):
-    """A big group is spread over its hours and small ones stay whole; calls are those of plain stacks."""
+    """A big group is spread over its hours and small ones stay whole; calls and depths are those of plain stacks."""
     rng = random.Random(6)
     events = [("HOT", "loop", rng.choice(["start", "end"]), (BASE + 30 * i) * 1_000_000, i + 1) for i in range(900)]
     events += [(f"V{i % 20}", "f", rng.choice(["start", "end"]), (BASE + 90 * i) * 1_000_000, 1000 + i) for i in range(300)]
@@ -181,6 +181,11 @@ def test_only_big_groups_are_cut(spark, monkeypatch):
         got = [(r.vehicle_id, r.function_name, int((r.start_time - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000,
                 None if r.function_duration is None else int(r.function_duration * 1_000_000)) for r in calls]
         assert sorted(got, key=repr) == stack_pairs(events)
+        depth, open_ = {}, {}
+        for vehicle, _, event, _, line in events:
+            open_[vehicle] = max(0, open_.get(vehicle, 0) + (1 if event == "start" else -1))
+            depth[line] = open_[vehicle]
+        assert {r.line_no: r.depth for r in pairing.with_depth(df, chunk_seconds=chunk).collect()} == depth
 
 
 @pytest.mark.parametrize("chunk", [3600, 1])
