@@ -12,8 +12,11 @@ works day by day:
   staged lines with the batch pairing job and replaces the day's partition of
   the processed folder, together with the day's hourly duration figures;
 * a line arriving for a day that is already closed re-closes that day, which
-  replaces its partition again: output is corrected, never duplicated;
-* :func:`finish` closes every remaining day when the stream has ended.
+  replaces its partition again: output is corrected, never duplicated.  While
+  every batch brings more lines for the day, this waits until the day's lines
+  have doubled, so that a long run of late lines is not paired anew each time;
+* :func:`finish` closes every day that is open or has such waiting lines, when
+  the stream has ended.
 
 The streaming query's checkpoint records which input was read, so after a
 stop it resumes where it left off.  All work inside a batch is ordinary
@@ -26,7 +29,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,10 +102,6 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _days(df: DataFrame) -> list[str]:
-    return sorted(r[0].isoformat() for r in df.select("log_date").distinct().collect() if r[0])
-
-
 def _write_days(df: DataFrame, path: str) -> None:
     """Replace the ``log_date`` partitions present in ``df`` under ``path``."""
     (
@@ -132,24 +131,31 @@ def hourly_figures(calls: DataFrame) -> DataFrame:
     )
 
 
-def close_days(spark: SparkSession, folders: StreamFolders, days: list[str]) -> None:
-    """Pair the staged lines of ``days`` and replace those days' output partitions."""
+def close_days(spark: SparkSession, folders: StreamFolders, days: dict[dt.date, int]) -> None:
+    """Pair the staged lines of ``days``, given with their number, and replace those days' output partitions."""
     if not days:
         return
-    wanted = [F.lit(d).cast("date") for d in days]
+    wanted = [F.lit(d) for d in days]
     staged = _read(spark, folders.staging, STAGED_SCHEMA).where(F.col("log_date").isin(wanted))
     calls = pairing.pair_calls(staged)
     _write_days(calls.select(*pairing.CALL_COLUMNS), folders.processed)
     written = _read(spark, folders.processed, CALLS_SCHEMA).where(F.col("log_date").isin(wanted))
     _write_days(hourly_figures(written), folders.hourly)
-    marks = spark.createDataFrame([(d,) for d in days], "day STRING").select(
-        F.to_date("day").alias("log_date"), F.current_timestamp().alias("closed_at")
-    )
-    _write_days(marks, folders.closed)
+    marks = spark.createDataFrame(list(days.items()), "log_date DATE, lines BIGINT")
+    _write_days(marks.withColumn("closed_at", F.current_timestamp()), folders.closed)
+
 
+def closed_days(spark: SparkSession, folders: StreamFolders) -> dict[dt.date, int]:
+    """Closed days with the number of lines that each had when it was last closed."""
+    marks = _read(spark, folders.closed, "closed_at TIMESTAMP, lines BIGINT, log_date DATE")
+    return {r.log_date: r.lines or 0 for r in marks.collect()}
 
-def closed_days(spark: SparkSession, folders: StreamFolders) -> set[str]:
-    return set(_days(_read(spark, folders.closed, "closed_at TIMESTAMP, log_date DATE")))
+
+def _staged_days(spark: SparkSession, folders: StreamFolders, batch_id: int = -1) -> dict[dt.date, Row]:
+    """Per staged day, the number of its lines and of those from one batch."""
+    days = _read(spark, folders.staging, STAGED_SCHEMA).where("log_date IS NOT NULL").groupBy("log_date")
+    counts = days.agg(F.count("*").alias("lines"), F.count_if(F.col("batch_id") == batch_id).alias("fresh"))
+    return {r.log_date: r for r in counts.collect()}
 
 
 def _batch(folders: StreamFolders, lateness_days: int):
@@ -171,16 +177,20 @@ def _batch(folders: StreamFolders, lateness_days: int):
         valid.write.mode("overwrite").partitionBy("log_date").parquet(
             f"{folders.staging}/batch_id={batch_id}"
         )
-        fresh = set(_days(valid))
-        seen = _read(spark, folders.staging, STAGED_SCHEMA).agg(F.max("log_date")).collect()[0][0]
-        if seen is None:
+        staged = _staged_days(spark, folders, batch_id)
+        if not staged:
             return
-        mark = seen - dt.timedelta(days=int(lateness_days))
+        mark = max(staged) - dt.timedelta(days=int(lateness_days))
         done = closed_days(spark, folders)
-        staged_days = set(_days(_read(spark, folders.staging, STAGED_SCHEMA).select("log_date")))
-        due = {d for d in staged_days if dt.date.fromisoformat(d) <= mark}
-        # New days past the watermark close; closed days that got late lines re-close.
-        close_days(spark, folders, sorted((due - done) | (done & fresh)))
+
+        def due(day: dt.date) -> bool:
+            """New days past the watermark close; closed days that got late lines re-close."""
+            lines, before = staged[day].lines, done.get(day)
+            if before is None:
+                return day <= mark
+            return lines != before and (staged[day].fresh == 0 or lines >= 2 * before)
+
+        close_days(spark, folders, {day: staged[day].lines for day in sorted(staged) if due(day)})
 
     return handle
 
@@ -208,9 +218,9 @@ def start_pairing(
 
 
 def finish(spark: SparkSession, folders: StreamFolders) -> None:
-    """End of input: close every staged day that is still open."""
-    staged = set(_days(_read(spark, folders.staging, STAGED_SCHEMA).select("log_date")))
-    close_days(spark, folders, sorted(staged - closed_days(spark, folders)))
+    """End of input: close every staged day that is still open or got lines since it was closed."""
+    done = closed_days(spark, folders)
+    close_days(spark, folders, {day: r.lines for day, r in _staged_days(spark, folders).items() if r.lines != done.get(day)})
 
 
 def processed_calls(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -63,3 +63,25 @@ def test_reject_counts_after_restart(spark, tmp_path):
     typed = logs.type_log_lines(spark.createDataFrame(rows, logs.LOG_LINE_SCHEMA))
     want = Counter(map(tuple, quality.reject_summary(typed).select("log_date", "reject_reason", "lines", "files").collect()))
     assert got == want
+
+
+def test_a_long_run_of_late_lines_is_paired_a_few_times_only(spark, tmp_path, monkeypatch):
+    """Twelve batches bring calls of one old day; it is closed again as its lines double, and once they pause."""
+    source, folders = str(tmp_path / "input"), S.StreamFolders(str(tmp_path / "stream"))
+    closed = []
+    close_days = S.close_days
+    monkeypatch.setattr(S, "close_days", lambda spark, folders, days: (closed.extend(map(str, days)), close_days(spark, folders, days)))
+
+    def arrive(day: str, batch: int, start: int) -> None:
+        lines = [(day, f"{day}_{batch}.csv", i + 1, "V1", "f", event, str(start + 10 * batch + i)) for i, event in enumerate(["start", "end"])]
+        write_raw(spark, lines, source, mode="append")
+
+    arrive("20240305", 0, 1709640000)
+    for batch in range(12):
+        arrive("20240301", batch, 1709290000)
+    S.start_pairing(S.read_line_stream(spark, source, 1), folders, lateness_days=1).awaitTermination()
+    assert 1 <= closed.count("2024-03-01") <= 5
+    arrive("20240305", 1, 1709640000)
+    S.start_pairing(S.read_line_stream(spark, source, 1), folders, lateness_days=1).awaitTermination()
+    calls = S.processed_calls(spark, folders).where("log_date = '2024-03-01'").collect()
+    assert [int(r.function_duration) for r in calls] == [1] * 12
