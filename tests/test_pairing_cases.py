@@ -188,6 +188,17 @@ def test_only_big_groups_are_cut(spark, monkeypatch):
         assert {r.line_no: r.depth for r in pairing.with_depth(df, chunk_seconds=chunk).collect()} == depth
 
 
+def test_many_rows_are_spread_over_more_tasks(spark, monkeypatch):
+    """The number of tasks follows the number of lines, so that a task's memory does not; the calls stay the same."""
+    events = [(f"V{i % 50}", "f", "start" if i // 50 % 2 == 0 else "end", (BASE + i) * 1_000_000, i + 1) for i in range(600)]
+    df = spark.createDataFrame([("f.csv", line, DAY, v, f, ev, ts) for v, f, ev, ts, line in events], EVENTS_DDL)
+    few = sorted(pairing.pair_calls(df).collect())
+    monkeypatch.setattr(pairing.O, "TASK_ROWS", 30)
+    many = pairing.pair_calls(df)
+    assert many.rdd.getNumPartitions() == 20
+    assert sorted(many.collect()) == few and {r.function_duration for r in few} == {50}
+
+
 @pytest.mark.parametrize("chunk", [3600, 1])
 def test_null_keys_form_their_own_group(spark, chunk):
     """Unfiltered pairing: NULL vehicle and function are a group like any other."""
