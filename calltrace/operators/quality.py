@@ -58,8 +58,12 @@ def late_lines(events: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Raw lines whose text occurs more than once within a day (NULL equal to NULL)."""
     keys = ["log_day", "vehicle_id", "function", "event", "timestamp"]
+    # Most lines occur once.  Their hashes, which take far less room, tell which lines are worth comparing.
+    hashed = lines.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1").select("_hash")
     return (
-        lines.groupBy(*keys)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"))
         .where(F.col("copies") > 1)
     )

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from calltrace.operators import reports
+from calltrace.operators import quality, reports
 
 from builders import CALL_DDL, call
 
@@ -48,3 +48,15 @@ def test_histogram_bins_add_up_to_completed_calls(spark):
         2: (Decimal("1.00000"), Decimal("1.50000"), 1),
         14: (Decimal("7.00000"), Decimal("7.50000"), 1),
     }
+
+
+LINES_DDL = "log_day STRING, file_name STRING, line_no INT, vehicle_id STRING, function STRING, event STRING, timestamp STRING"
+
+
+def test_duplicate_lines_compare_only_lines_whose_hash_repeats(spark, capsys):
+    same = [("20240301", name, line, "V1", None, "start", "1.5") for name, line in (("a.csv", 1), ("a.csv", 2), ("b.csv", 1))]
+    other = [("20240301", "a.csv", 3, None, "V1", "start", "1.5"), ("20240302", "a.csv", 4, "V1", None, "start", "1.5")]
+    found = quality.duplicate_lines(spark.createDataFrame(same + other, LINES_DDL))
+    assert [tuple(r) for r in found.collect()] == [("20240301", "V1", None, "start", "1.5", 3, 2)]
+    found.explain()
+    assert "keys=[_hash" in capsys.readouterr().out
