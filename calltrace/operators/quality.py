@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from calltrace.functions import columns as C
 
 LINE_COLUMNS = ["log_day", "file_name", "line_no", "vehicle_id", "function", "event", "timestamp"]
+RUN_LINES = 10_000  # lines of a file that one task compares; a long file is spread over several
 
 
 def reject_summary(events: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ def drop_redelivered(lines: DataFrame) -> DataFrame:
     lines a logger wrote twice have different line numbers and both stay.
     """
     others = [c for c in LINE_COLUMNS if c not in ("file_name", "line_no")]
-    agg = lines.groupBy("file_name", "line_no").agg(
+    # Runs of lines stay together, as neighbours are much alike and compress well.
+    runs = lines.withColumn("_run", F.floor(F.col("line_no") / RUN_LINES)).repartition("file_name", "_run")
+    agg = runs.groupBy("file_name", "_run", "line_no").agg(
         *[F.first(c, ignorenulls=False).alias(c) for c in others],
         F.count(F.lit(1)).alias("copies"),
     )

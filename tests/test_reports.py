@@ -60,3 +60,13 @@ def test_duplicate_lines_compare_only_lines_whose_hash_repeats(spark, capsys):
     assert [tuple(r) for r in found.collect()] == [("20240301", "V1", None, "start", "1.5", 3, 2)]
     found.explain()
     assert "keys=[_hash" in capsys.readouterr().out
+
+
+def test_redelivered_lines_are_compared_in_runs(spark, capsys):
+    """Also where a file's runs are compared apart; lines reach their task as they are, not aggregated before."""
+    rows = [("20240301", "a.csv", line, "V1", None, "start", str(line)) for line in (1, 2, 9_999, 10_000, 25_000)]
+    found = quality.drop_redelivered(spark.createDataFrame(rows + rows[2:4] + rows[3:4], LINES_DDL))
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[2]) == [(*r, n) for r, n in zip(rows, (1, 1, 2, 3, 1))]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
