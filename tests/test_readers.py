@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import builders
 from calltrace.sources import logs
 
 FILES_DDL = "path STRING, content STRING"
@@ -90,6 +91,13 @@ def test_type_log_lines_reasons(spark):
     }
 
 
+def test_a_time_is_parsed_once(spark, tmp_path, capsys):
+    """Leaving out invalid lines must not parse the text of each time again."""
+    builders.write_raw(spark, builders.raw_day("2024-03-01", "a.csv"), str(tmp_path / "raw"))
+    logs.valid_events(logs.read_log_events(spark, str(tmp_path / "raw"))).explain()
+    assert capsys.readouterr().out.count("as decimal(18,6)") == 1
+
+
 def test_scan_day_files_reads_one_folder_and_fails_on_missing(spark):
     import pytest
 
