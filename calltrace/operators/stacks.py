@@ -26,9 +26,9 @@ UPLOAD_ORDER = ("uploaded_at", "path", "line_no")
 MAX_STACKS = 100_000  # stacks whose times a task holds before it passes them on
 
 
-def thread_calls(events: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
+def thread_calls(events: DataFrame, chunk_seconds: int | None = None, groups: O.Groups | None = None) -> DataFrame:
     """Start rows of valid events, each with ``next_ts_us``, its end; paired per day, vehicle, function and thread."""
-    return pairing.start_rows(pairing.level_events(events, THREAD_FUNCTION, UPLOAD_ORDER, chunk_seconds))
+    return pairing.start_rows(pairing.level_events(events, THREAD_FUNCTION, UPLOAD_ORDER, chunk_seconds, groups))
 
 
 def open_times(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,7 +75,8 @@ def call_stacks(events: DataFrame, chunk_seconds: int | None = None) -> DataFram
     open from its start up to, but not including, its end.  Calls without an
     end are left out.  The times add up to the time with any call open.
     """
-    calls = thread_calls(events, chunk_seconds)
+    groups = O.measure(events, THREAD_FUNCTION) if chunk_seconds is None else None
+    calls = thread_calls(events, chunk_seconds, groups)
     chunk_seconds = chunk_seconds or O.DEFAULT_CHUNK_SECONDS
     width = chunk_seconds * 1_000_000
     closed = calls.where("next_ts_us > ts_us").select(
@@ -104,7 +105,9 @@ def call_stacks(events: DataFrame, chunk_seconds: int | None = None) -> DataFram
     carried = carried.select("thread", "chunk", "call", "started", (F.col("chunk") * width).alias("at_us"), "name")
 
     rows = edges.unionByName(carried).unionByName(borders, allowMissingColumns=True)
-    ordered = rows.repartition("thread", "chunk").sortWithinPartitions("thread", "chunk", "at_us", F.col("call").isNull(), F.col("name").isNull(), "started")
+    # A call has as many rows here as it had lines, so the sweep needs as many tasks as the pairing.
+    tasks = [groups.tasks] if groups and O.many(events, groups) else []
+    ordered = rows.repartition(*tasks, "thread", "chunk").sortWithinPartitions("thread", "chunk", "at_us", F.col("call").isNull(), F.col("name").isNull(), "started")
     swept = ordered.select("thread.vehicle_id", "at_us", "call", "name").mapInPandas(open_times, "stack string, vehicle_id string, self_us long")
     per_vehicle = swept.groupBy("stack", "vehicle_id").agg(F.sum("self_us").alias("self_us"))
     return per_vehicle.groupBy("stack").agg(F.sum("self_us").alias("self_us"), F.count("*").alias("vehicles"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -73,6 +74,16 @@ def test_one_call_over_years_adds_no_chunks(spark):
     assert found(spark, lines, 1) == {"idle": (20 * year - 1, 1), "idle;tick": (1, 1)}
 
 
+def test_many_lines_are_swept_by_more_tasks(spark, monkeypatch, capsys):
+    """The number of tasks follows the number of lines, so that a task's memory does not; the times stay the same."""
+    lines = [line(i, "start" if i % 2 == 0 else "end", "f", vehicle=f"V{i // 2 % 50}") for i in range(600)]
+    few = found(spark, lines, None)
+    monkeypatch.setattr(stacks.O, "TASK_ROWS", 30)
+    assert found(spark, lines, None) == few == {"f": (300, 50)}
+    stacks.call_stacks(spark.createDataFrame(lines, EVENTS)).explain()
+    assert re.search(r"hashpartitioning\(thread#\d+, chunk#\d+L?, 20\)", capsys.readouterr().out)
+
+
 def test_stacks_equal_a_look_at_every_instant(spark):
     pick = random.Random(4)
     lines = [
